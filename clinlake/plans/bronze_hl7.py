@@ -69,7 +69,7 @@ def hl7_patient_ids(msgs: DataFrame) -> DataFrame:
         F.when(comp(r, 5).isin(PREFERRED_ID_TYPES), 0).otherwise(1).alias("pref"),
         comp(r, 4).alias("auth"), i.alias("pos"), comp(r, 1).alias("id"), comp(r, 5).alias("type"),
         comp(r, 6).alias("fac")))
-    best = F.element_at(F.array_sort(cands, _id_order), 1)
+    best = F.get(F.array_sort(cands, _id_order), 0)
     return first_pid.select(
         *MSG_KEY, F.col("_p.message_id").alias("message_id"), pid3.alias("patient_id_list"),
         best["id"].alias("patient_id"), best["type"].alias("patient_id_type"),
