@@ -83,10 +83,10 @@ def _segment(msgs: DataFrame, seg: str) -> DataFrame:
 
 def _with_patient(seg_rows: DataFrame, patients: DataFrame, cols: list[Column],
                   patient_cols: list[str] = PATIENT_COLS) -> DataFrame:
-    pats = patients.select(*MSG_KEY, *patient_cols)
+    extra = [c for c in patients.columns if c not in (*MSG_KEY, "message_id", *patient_cols)]
+    pats = patients.select(*MSG_KEY, *patient_cols, *extra)
     return (seg_rows.select(*LINEAGE, "msh_row_number", *cols)
-            .join(pats, MSG_KEY, "left")
-            .drop("msh_row_number"))
+            .join(pats, MSG_KEY, "left"))
 
 
 def _f(n: int) -> Column:
@@ -254,5 +254,11 @@ class HL7Bronze:
         self.messages = hl7_messages(lines)
         self.patient_ids = hl7_patient_ids(self.messages)
 
-    def segment(self, name: str) -> DataFrame:
-        return SEGMENT_TABLES[name](self.messages, self.patient_ids)
+    def segment(self, name: str, extra_patient_cols: tuple[str, ...] = (), keep_key: bool = False) -> DataFrame:
+        """One segment table; ``extra_patient_cols`` (such as ``patient_id_list``) are appended,
+        and ``keep_key`` keeps ``msh_row_number`` so segments of one message can be joined."""
+        pats = self.patient_ids.select(*MSG_KEY, *PATIENT_COLS, *extra_patient_cols)
+        if name == "hl7_al1":
+            pats = self.patient_ids
+        out = SEGMENT_TABLES[name](self.messages, pats)
+        return out if keep_key else out.drop("msh_row_number")
