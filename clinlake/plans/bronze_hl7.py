@@ -254,6 +254,10 @@ class HL7Bronze:
         self.messages = hl7_messages(lines)
         self.patient_ids = hl7_patient_ids(self.messages)
 
+    @staticmethod
+    def patient_ids_of(messages: DataFrame) -> DataFrame:
+        return hl7_patient_ids(messages)
+
     def segment(self, name: str, extra_patient_cols: tuple[str, ...] = (), keep_key: bool = False) -> DataFrame:
         """One segment table; ``extra_patient_cols`` (such as ``patient_id_list``) are appended,
         and ``keep_key`` keeps ``msh_row_number`` so segments of one message can be joined."""

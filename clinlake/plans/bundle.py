@@ -8,9 +8,20 @@ from pyspark.sql import DataFrame
 
 from clinlake.plans import bronze_ccda, bronze_csv
 from clinlake.plans.bronze_hl7 import HL7Bronze
+from clinlake.session import shared_dir
 from clinlake.sources.landing import Landing
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for intermediates that many branches of one plan read (parsed documents,
+    lines with message ids), so they are computed once and survive executor loss.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Bronze:
     """Lazy bronze DataFrames of a :class:`Landing`; nothing runs until an action."""
 
@@ -25,7 +36,10 @@ class Bronze:
     # HL7 ------------------------------------------------------------------------
     @cached_property
     def hl7(self) -> HL7Bronze:
-        return HL7Bronze(self.landing.hl7_lines)
+        h = HL7Bronze(self.landing.hl7_lines)
+        h.messages = materialize(h.messages)
+        h.patient_ids = HL7Bronze.patient_ids_of(h.messages)
+        return h
 
     def hl7_segment(self, name: str, *extra: str, keep_key: bool = False) -> DataFrame:
         return self.hl7.segment(name, tuple(extra), keep_key=keep_key)
@@ -33,7 +47,7 @@ class Bronze:
     # C-CDA ----------------------------------------------------------------------
     @cached_property
     def ccda_parsed(self) -> DataFrame:
-        return bronze_ccda.ccda_parse(self.landing.ccda_docs)
+        return materialize(bronze_ccda.ccda_parse(self.landing.ccda_docs))
 
     def ccda_domain(self, domain: str) -> DataFrame:
         return bronze_ccda.domain_table(self.ccda_parsed, domain)
