@@ -85,8 +85,9 @@ def _with_patient(seg_rows: DataFrame, patients: DataFrame, cols: list[Column],
                   patient_cols: list[str] = PATIENT_COLS) -> DataFrame:
     extra = [c for c in patients.columns if c not in (*MSG_KEY, "message_id", *patient_cols)]
     pats = patients.select(*MSG_KEY, *patient_cols, *extra)
-    return (seg_rows.select(*LINEAGE, "msh_row_number", *cols)
-            .join(pats, MSG_KEY, "left"))
+    rows = seg_rows.select(*LINEAGE, "msh_row_number", *cols)
+    order = [c for c in rows.columns if c != "msh_row_number"] + [*patient_cols, *extra, "msh_row_number"]
+    return rows.join(pats, MSG_KEY, "left").select(*order)
 
 
 def _f(n: int) -> Column:
