@@ -103,6 +103,18 @@ class Context:
 
 # -- landing ----------------------------------------------------------------------------
 
+# Reference SQL (DuckDB) for landing_file_list over views of the three landings.
+LANDING_FILE_LIST_SQL = """
+SELECT filename AS file_name, 'hl7' AS feed, count(*)::BIGINT AS rows,
+       count(DISTINCT load_ts)::BIGINT AS deliveries, max(load_ts) AS last_load_ts
+FROM hl7_lines GROUP BY filename
+UNION ALL
+SELECT src_filename, 'csv', count(*)::BIGINT, 1::BIGINT, CAST(NULL AS TIMESTAMP) FROM csv_lines GROUP BY src_filename
+UNION ALL
+SELECT file_name, 'ccda', count(*)::BIGINT, count(DISTINCT load_ts)::BIGINT, max(load_ts) FROM ccda_docs GROUP BY file_name
+"""
+
+
 def landing_file_list(spark: SparkSession, root: str) -> DataFrame:
     """Every landed file of the three feeds with its row count and delivery times."""
     from pyspark.sql import functions as F

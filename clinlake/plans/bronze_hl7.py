@@ -27,6 +27,23 @@ LINEAGE = ["message_id", "filename", "file_row_number"]
 PREFERRED_ID_TYPES = ["MR", "PI", "RI"]
 
 
+# Reference SQL (DuckDB) for hl7_messages over a view ``hl7_lines``.
+HL7_MESSAGES_SQL = """
+WITH l AS (
+  SELECT filename, file_row_number,
+         CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END AS line
+  FROM hl7_lines WHERE filename LIKE '%.hl7' OR filename LIKE '%.txt'),
+s AS (SELECT *, CASE WHEN line = '' THEN NULL ELSE split_part(line, '|', 1) END AS segment_type FROM l),
+m AS (SELECT *, max(CASE WHEN segment_type = 'MSH' THEN file_row_number END) OVER (
+        PARTITION BY filename ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+        AS msh_row_number FROM s)
+SELECT m.filename, m.file_row_number, m.segment_type, m.line,
+       CASE WHEN m.msh_row_number IS NOT NULL THEN split_part(h.line, '|', 10) END AS message_id,
+       m.msh_row_number
+FROM m LEFT JOIN s h ON h.filename = m.filename AND h.file_row_number = m.msh_row_number
+"""
+
+
 def hl7_input(lines: DataFrame) -> DataFrame:
     """Only ``.hl7`` and ``.txt`` files are HL7 input (``.ack`` files are not)."""
     name = F.col("filename")

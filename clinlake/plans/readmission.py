@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.timejoin import next_within_days
-from clinlake.plans.silver import _priority, reduce_patients
+from clinlake.plans.silver import _priority
 
 CLASSES = ["INPATIENT", "OUTPATIENT", "EMERGENCY", "OBSERVATION"]
 # Encounter class codes and names, mapped to the four known classes.
@@ -73,7 +73,9 @@ def normalized_gender(raw: Column) -> Column:
 def dim_patient_readmission(silver_patient: DataFrame, fact: DataFrame) -> DataFrame:
     """Patients present in the fact, one row each, from their best-ranked silver record."""
     ids = fact.select("patient_id").distinct()
-    best = reduce_patients(silver_patient.join(ids, "patient_id", "left_semi"))
+    w = Window.partitionBy("patient_id").orderBy(_priority(F.col("source_system")), F.col("record_source_id").desc())
+    best = (silver_patient.join(ids, "patient_id", "left_semi").withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1))
     bd = F.to_date(F.col("birth_date"))
     return best.select(
         "patient_id", F.concat_ws(" ", F.col("first_name"), F.col("last_name")).alias("full_name"),
