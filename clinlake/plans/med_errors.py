@@ -17,6 +17,8 @@ ERROR_COLUMNS = ["error_id", "encounter_key", "patient_key", "incident_datetime"
 # Largest rule table that is broadcast to every task; beyond it the rules are joined
 # on the exact-substring key instead.
 RULE_BROADCAST_LIMIT = 100_000
+# Slices per patient when matching medications to the patient's allergens.
+SALTS = 16
 
 
 def _null(t: str = "string") -> Column:
@@ -57,9 +59,14 @@ def drug_allergy_conflicts(meds: DataFrame, allergies: DataFrame) -> DataFrame:
     al = allergies.select(F.col("mpi_id").alias("patient_key"), F.col("standard_display").alias("allergen"),
                           F.col("reaction_text").alias("reaction"), "severity").filter(
         blank_to_null(F.col("allergen")).isNotNull())
-    terms = al.select("patient_key", F.upper(F.col("allergen")).alias("_term")).distinct()
-    m = meds.withColumn("_text", F.upper(F.col("med_code_or_text")))
-    hits = m.join(terms, "patient_key").filter(F.col("_text").contains(F.col("_term")))
+    # Medications are spread over SALTS slices per patient and each patient's distinct
+    # allergens are copied to every slice, so one patient's medications never meet in a
+    # single task however many there are.
+    terms = (al.select("patient_key", F.upper(F.col("allergen")).alias("_term")).distinct()
+             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    m = (meds.withColumn("_text", F.upper(F.col("med_code_or_text")))
+         .withColumn("_salt", F.pmod(F.xxhash64("patient_key", "_text", "start_dt"), F.lit(SALTS)).cast("int")))
+    hits = m.join(terms, ["patient_key", "_salt"]).filter(F.col("_text").contains(F.col("_term"))).drop("_salt")
     j = hits.join(al.withColumn("_term", F.upper(F.col("allergen"))), ["patient_key", "_term"])
     return j.select(
         md5_of(F.col("patient_key"), F.col("_text"), F.col("allergen"), F.col("reaction"), F.col("severity")).alias(

@@ -61,3 +61,21 @@ def test_coverage_example(spark):
     assert (cov[(j, "flu")].patients_vaccinated_group, cov[(j, "flu")].patients_vaccinated_any, cov[(j, "flu")].doses) == (1, 2, 2)
     assert cov[(f, "flu")].coverage_month_ratio == 1.0
     assert (cov[(f, "flu")].patients_group_to_date, cov[(f, "flu")].patients_any_to_date) == (2, 3)
+
+
+def test_drug_allergy_conflicts_match_brute_force(spark):
+    import random
+
+    from clinlake.plans.med_errors import drug_allergy_conflicts
+
+    rnd = random.Random(5)
+    drugs = ["penicillin V 500 MG", "Amoxicillin 250 MG", "aspirin 81 MG", "codeine 30 MG", "Zentavor"]
+    allergens = ["penicillin", "aspirin", "", None, "codeine", "PENICILLIN"]
+    meds = [(rnd.choice(["hot"] * 4 + ["a", "b"]), rnd.choice(drugs), D + dt.timedelta(days=i)) for i in range(40)]
+    alls = [(rnd.choice(["hot", "a"]), rnd.choice(allergens), rnd.choice(["rash", None]), "MILD") for _ in range(15)]
+    mdf = spark.createDataFrame(meds, "patient_key string, med_code_or_text string, start_dt timestamp_ntz")
+    adf = spark.createDataFrame(alls, "mpi_id string, standard_display string, reaction_text string, severity string")
+    got = sorted((r.patient_key, r.incident_datetime, r.reaction or "") for r in drug_allergy_conflicts(mdf, adf).collect())
+    want = sorted((p, t, rx or "") for p, text, t in meds for q, a, rx, sev in alls
+                  if p == q and a and a.strip() and a.upper() in text.upper())
+    assert got == want
