@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.functions.times import month_start
+from clinlake.operators.dedup import descending, nulls_last, pick_one
 
 # Categories and drug names that mark an allergy row as a drug event.
 DRUG_CATEGORIES = ["DRUG ALLERGY", "MEDICATION", "MISCELLANEOUS CONTRAINDICATION"]
@@ -35,12 +36,12 @@ def ade_events(silver_allergy: DataFrame) -> DataFrame:
           .withColumn("severity_bkt", F.when(sev.isin("SEVERE", "MODERATE", "MILD"), sev).otherwise("UNKNOWN"))
           .withColumn("agent_norm", agent)
           .withColumn("is_drug_event", F.when(_drug_rule(DRUG_NAMES), 1).otherwise(0).cast("int")))
-    w = Window.partitionBy("mpi_id", F.to_date("event_dt"), "agent_norm").orderBy(
-        F.col("event_dt").desc(), F.col("source_system").asc_nulls_last(), F.col("code").asc_nulls_last(),
-        F.col("standard_display").asc_nulls_last())
-    return (ev.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-            .select("mpi_id", "event_dt", "code", "standard_display", "display_group", "category", "severity_bkt",
-                    "agent_norm", "is_drug_event", "source_system"))
+    cols = ["mpi_id", "event_dt", "code", "standard_display", "display_group", "category", "severity_bkt",
+            "agent_norm", "is_drug_event", "source_system"]
+    order = [descending(F.col("event_dt"))] + [x for c in ("source_system", "code", "standard_display")
+                                                for x in nulls_last(F.col(c))]
+    keyed = ev.select(*cols).withColumn("_day", F.to_date("event_dt"))
+    return pick_one(keyed, ["mpi_id", "_day", "agent_norm"], order).select(*cols)
 
 
 def ade_drug_events(events: DataFrame) -> DataFrame:

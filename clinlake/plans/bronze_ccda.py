@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, ArrayType, TimestampNTZType
 
 from clinlake.functions.times import ccda_wall, digits_date
+from clinlake.operators.dedup import pick_one
 from clinlake.plans import ccda_xml
 
 S = StringType()
@@ -190,9 +191,7 @@ def ccda_demographics(parsed: DataFrame) -> DataFrame:
 
 def latest_parsed(parsed: DataFrame) -> DataFrame:
     """Per file, its latest parsed delivery (later rejected deliveries do not replace it)."""
-    w = Window.partitionBy("file_name").orderBy(F.col("load_ts").desc())
-    return (parsed_only(parsed).withColumn("_rank", F.row_number().over(w))
-            .filter(F.col("_rank") == 1).drop("_rank"))
+    return pick_one(parsed_only(parsed), ["file_name"], [F.col("load_ts")], largest=True)
 
 
 def ccda_medications(parsed): return domain_table(parsed, "medications")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import blank_to_null
 from clinlake.functions.times import iso_instant, month_start, utc_instant
+from clinlake.operators.dedup import descending, nulls_last, pick_one
 from clinlake.operators.timejoin import band_pairs_hours, first_at_or_after, hour_index
 from clinlake.plans.bundle import Bronze
 from clinlake.plans.silver import _code_at_start, resolve_master_id
@@ -80,11 +81,11 @@ def followup_flags(fc: DataFrame, pairs: DataFrame, hours: int = 168) -> DataFra
 
 
 def followup_monthly(flags: DataFrame, enc: DataFrame) -> DataFrame:
-    w = Window.partitionBy("mpi_id", "encounter_id").orderBy(F.col("admit_ts").desc_nulls_last(),
-                                                             "provider_id", "facility_id", "payer_id")
-    latest = (enc.filter(F.col("mpi_id").isNotNull() & F.col("encounter_id").isNotNull())
-              .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-              .select("mpi_id", "encounter_id", "provider_id", "facility_id", "payer_id"))
+    cand = (enc.filter(F.col("mpi_id").isNotNull() & F.col("encounter_id").isNotNull())
+            .select("mpi_id", "encounter_id", "admit_ts", "provider_id", "facility_id", "payer_id"))
+    order = [F.col("admit_ts").isNull(), descending(F.col("admit_ts"))] + [
+        x for c in ("provider_id", "facility_id", "payer_id") for x in nulls_last(F.col(c))]
+    latest = pick_one(cand, ["mpi_id", "encounter_id"], order).drop("admit_ts")
     j = flags.join(latest, ["mpi_id", "encounter_id"], "left").withColumn("month", month_start(F.col("notif_ts")))
     elig = F.col("readmitted_flag") == 0
     agg = j.groupBy("month", "provider_id", "facility_id", "payer_id").agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import blank_to_null, md5_of
 from clinlake.functions.times import csv_wall, month_start, utc_wall
+from clinlake.operators.dedup import descending, nulls_last, pick_one
 from clinlake.operators.timejoin import interval_join_left
 from clinlake.plans.bundle import Bronze
 from clinlake.plans.silver import resolve_master_id
@@ -88,9 +89,8 @@ def cancelled_orders(b: Bronze, xwalk: DataFrame) -> DataFrame:
     same = (F.col("_of") == F.col("filename")) & (F.col("_om") == F.col("msh_row_number"))
     # A blank placer number only links an ORC of the same message, never every blank one.
     j = o.join(orc, (o["placer_order_number"] == orc["_placer"]) & ((F.col("_placer") != "") | same), "left")
-    w = Window.partitionBy("filename", "file_row_number").orderBy(
-        F.when(same, 0).otherwise(1), F.col("_of").asc_nulls_last(), F.col("_or").asc_nulls_last())
-    best = j.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    order = [F.when(same, 0).otherwise(1), *nulls_last(F.col("_of")), *nulls_last(F.col("_or"))]
+    best = pick_one(j, ["filename", "file_row_number"], order)
     linked = resolve_master_id(best, xwalk, "patient_id", "HL7", "MPI-HL7-", out="patient_key")
     return linked.select(
         F.md5(F.concat(F.coalesce(F.col("placer_order_number"), F.lit("")), F.lit("CANCELLED"))).alias("error_id"),
@@ -137,11 +137,10 @@ def medical_errors(dac: DataFrame, cancelled: DataFrame, contra: DataFrame) -> D
 
 
 def medical_errors_dedup(errors: DataFrame) -> DataFrame:
-    w = Window.partitionBy("error_id").orderBy(F.col("incident_datetime").desc_nulls_last(),
-                                               F.col("error_rule_code").asc_nulls_last(),
-                                               F.col("patient_key").asc_nulls_last(),
-                                               F.col("source_system").asc_nulls_last())
-    return errors.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    inc = F.col("incident_datetime")
+    order = [inc.isNull(), descending(inc)] + [x for c in ("error_rule_code", "patient_key", "source_system")
+                                               for x in nulls_last(F.col(c))]
+    return pick_one(errors, ["error_id"], order)
 
 
 def encounters_unified(enc_union: DataFrame) -> DataFrame:

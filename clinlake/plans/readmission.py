@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinlake.operators.dedup import pick_one
 from clinlake.operators.timejoin import next_within_days
 from clinlake.plans.silver import _priority
 
@@ -73,9 +74,8 @@ def normalized_gender(raw: Column) -> Column:
 def dim_patient_readmission(silver_patient: DataFrame, fact: DataFrame) -> DataFrame:
     """Patients present in the fact, one row each, from their best-ranked silver record."""
     ids = fact.select("patient_id").distinct()
-    w = Window.partitionBy("patient_id").orderBy(_priority(F.col("source_system")), F.col("record_source_id").desc())
-    best = (silver_patient.join(ids, "patient_id", "left_semi").withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1))
+    best = pick_one(silver_patient.join(ids, "patient_id", "left_semi"), ["patient_id"],
+                    [-_priority(F.col("source_system")), F.col("record_source_id")], largest=True)
     bd = F.to_date(F.col("birth_date"))
     return best.select(
         "patient_id", F.concat_ws(" ", F.col("first_name"), F.col("last_name")).alias("full_name"),

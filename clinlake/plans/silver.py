@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clinlake.functions.text import blank_to_null, md5_of, nvl_unknown, source_fallback_id
 from clinlake.functions.times import csv_wall, iso_instant, utc_instant, utc_wall
+from clinlake.operators.dedup import nulls_last, pick_one
 from clinlake.plans.bundle import Bronze
 
 SOURCE_ORDER = ["CSV", "HL7", "CCDA"]
@@ -91,8 +92,7 @@ def resolve_master_id(df: DataFrame, xwalk: DataFrame, id_col: str, source: str,
 def patient_dim(b: Bronze, xwalk: DataFrame | None = None) -> DataFrame:
     """Master patients with demographics from their first CSV record when linked to one."""
     xwalk = xwalk if xwalk is not None else patient_crosswalk(b)
-    w = Window.partitionBy("id").orderBy("src_filename", "src_row_number")
-    first_csv = (b.csv("patients").withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    first_csv = (first_by_position(b.csv("patients"), "id")
                  .select(F.col("id").alias("_cid"), F.col("first").alias("_first"), F.col("last").alias("_last"),
                          F.to_date(csv_wall(F.col("birthdate"))).alias("_dob"), F.col("gender").alias("_sex"),
                          F.col("city").alias("_city"), F.col("state").alias("_state")))
@@ -258,14 +258,17 @@ def silver_patient(b: Bronze) -> DataFrame:
     return csv.unionByName(hl7).unionByName(ccda)
 
 
+def first_by_position(df: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key`` by (src_filename, src_row_number)."""
+    return pick_one(df, [key], [F.col("src_filename"), F.col("src_row_number")])
+
+
 def reduce_patients(silver: DataFrame) -> DataFrame:
     """One row per patient id: CSV before HL7 before CCDA, then the latest file and row."""
     rid = F.col("record_source_id")
     row_no = F.regexp_extract(rid, r":(\d+)$", 1).try_cast("long")
     fname = F.when(row_no.isNotNull(), F.regexp_replace(rid, r":\d+$", "")).otherwise(rid)
-    w = Window.partitionBy("patient_id").orderBy(_priority(F.col("source_system")), fname.desc(),
-                                                 row_no.desc_nulls_last())
-    return silver.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return pick_one(silver, ["patient_id"], [-_priority(F.col("source_system")), fname, row_no], largest=True)
 
 
 def merge_patients(target: DataFrame | None, silver: DataFrame, now: Column | None = None) -> DataFrame:
@@ -419,11 +422,9 @@ def allergy_events(b: Bronze, xwalk: DataFrame | None = None) -> DataFrame:
 def silver_allergy(b: Bronze, xwalk: DataFrame | None = None) -> DataFrame:
     """One normalized allergy row per (mpi_id, code, event_dt, source_system)."""
     ev = allergy_events(b, xwalk)
-    key = ["mpi_id", "code", "event_dt", "source_system"]
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in
-                                           ("patient_source_id", "standard_display", "display_group", "category",
-                                            "severity", "reaction_text")])
-    return ev.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    order = [x for c in ("patient_source_id", "standard_display", "display_group", "category", "severity",
+                         "reaction_text") for x in nulls_last(F.col(c))]
+    return pick_one(ev, ["mpi_id", "code", "event_dt", "source_system"], order)
 
 
 # HL7 allergen code prefixes (ignoring case and optional spaces, then a digit) and the
@@ -468,12 +469,11 @@ def allergen_star(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def immunization_union(b: Bronze) -> DataFrame:
     """CSV doses with patient, encounter, organization and provider, plus C-CDA doses."""
-    w_p = Window.partitionBy("id").orderBy("src_filename", "src_row_number")
-    pats = (b.csv("patients").withColumn("_rn", F.row_number().over(w_p)).filter(F.col("_rn") == 1)
+    pats = (first_by_position(b.csv("patients"), "id")
             .select(F.col("id").alias("_pid"),
                     F.concat_ws(" ", F.col("first"), F.col("last")).alias("_name"),
                     F.col("gender").alias("_gender"), F.col("city").alias("_city"), F.col("state").alias("_state")))
-    encs = (b.csv("encounters").withColumn("_rn", F.row_number().over(w_p)).filter(F.col("_rn") == 1)
+    encs = (first_by_position(b.csv("encounters"), "id")
             .select(F.col("id").alias("_eid"), F.col("organization").alias("_org"), F.col("provider").alias("_prov")))
     imm = b.csv("immunizations")
     j = (imm.join(pats, imm["patient"] == pats["_pid"], "left").join(encs, imm["encounter"] == encs["_eid"], "left"))
