@@ -153,6 +153,14 @@ csv_conditions = _csv("conditions")
 csv_observations = _csv("observations")
 csv_organizations = _csv("organizations")
 csv_providers = _csv("providers")
+csv_payers = _csv("payers")
+csv_payer_transitions = _csv("payer_transitions")
+csv_procedures = _csv("procedures")
+csv_devices = _csv("devices")
+csv_supplies = _csv("supplies")
+csv_imaging_studies = _csv("imaging_studies")
+csv_claims = _csv("claims")
+csv_claims_transactions = _csv("claims_transactions")
 
 
 # -- HL7 bronze -----------------------------------------------------------------------------

@@ -28,6 +28,16 @@ def _ts_text(ts: Column) -> Column:
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
 
 
+def conform_columns(df: DataFrame, wanted: dict[str, str]) -> DataFrame:
+    """Project ``wanted`` columns (name to type); a column the input lacks becomes a typed NULL.
+
+    Lets one conformance step read extracts whose optional columns vary by source.
+    """
+    present = {c.lower(): c for c in df.columns}
+    return df.select(*[(F.col(present[n.lower()]).cast(t) if n.lower() in present else F.lit(None).cast(t)).alias(n)
+                       for n, t in wanted.items()])
+
+
 # -- patient crosswalk -------------------------------------------------------------
 
 def patient_records(b: Bronze) -> DataFrame:
@@ -440,6 +450,12 @@ ALLERGEN_CODE_PATTERNS = [
 ALLERGEN_DEFAULT = "Allergy to substance (finding)"
 
 
+def allergies_unified(silver: DataFrame) -> DataFrame:
+    """Silver allergies in the shape the medication-error rules read."""
+    return silver.select(F.col("mpi_id").alias("patient_key"), F.col("standard_display").alias("allergen_term"),
+                         F.col("reaction_text").alias("reaction"), "severity", F.col("event_dt").alias("start_dt"))
+
+
 def allergen_code_normalization(b: Bronze, lookup: DataFrame) -> DataFrame:
     """HL7 allergen codes mapped to standard displays: lookup (case-insensitive), then patterns."""
     al1 = b.hl7_segment("hl7_al1").select("message_id", "filename", "file_row_number", "patient_id",
