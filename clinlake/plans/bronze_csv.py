@@ -150,6 +150,33 @@ def csv_load_report(raw_lines: DataFrame) -> DataFrame:
                     *[F.col(c).cast("long").alias(c) for c in ("data_rows", "short_rows", "long_rows")]))
 
 
+def _csv_table_sql(kind: str) -> str:
+    cols = ", ".join(f"fs[{i}] AS {c}" for i, c in enumerate(CSV_COLUMNS[kind], start=1))
+    return rf"""
+WITH l AS (
+  SELECT src_filename, src_row_number, regexp_replace(raw_line, '\r$', '') AS line FROM csv_lines
+  WHERE regexp_replace(regexp_replace(regexp_extract(src_filename, '[^/]*$'), '\.csv$', ''), '_[0-9]+$', '')
+        = '{kind}'),
+d AS (SELECT * FROM l WHERE src_row_number <> 1 AND line <> ''),
+f AS (
+  SELECT src_filename, src_row_number,
+         list_transform(
+           regexp_extract_all(',' || line, ',("[^"]*(?:""[^"]*)*(?:"[^,]*)?|[^,]*)', 1),
+           lambda x: regexp_replace(
+                  CASE WHEN starts_with(x, '"')
+                       THEN replace(regexp_extract(x, '^"([^"]*(?:""[^"]*)*)', 1), '""', '"')
+                            || regexp_extract(x, '^"[^"]*(?:""[^"]*)*"(.*)$', 1)
+                       ELSE x END,
+                  '^\s+|\s+$', '', 'g')) AS fs
+  FROM d)
+SELECT {cols}, src_filename, src_row_number FROM f
+"""
+
+
+# Reference SQL (DuckDB) for each extract kind's bronze table over a view ``csv_lines``.
+CSV_TABLE_SQL = {kind: _csv_table_sql(kind) for kind in CSV_COLUMNS}
+
+
 def csv_bronze_tables(raw_lines: DataFrame) -> dict[str, DataFrame]:
     """All 18 bronze tables of one landing."""
     return {kind: parse_csv_table(raw_lines, kind) for kind in CSV_COLUMNS}
