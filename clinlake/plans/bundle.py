@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame
 
 from clinlake.plans import bronze_ccda, bronze_csv
 from clinlake.plans.bronze_hl7 import HL7Bronze
-from clinlake.session import shared_dir
+from clinlake.session import run_dir
 from clinlake.sources.landing import Landing
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back from there.
 
     Used for intermediates that many branches of one plan read (parsed documents,
-    lines with message ids), so they are computed once and survive executor loss.
+    lines with message ids): they are computed once, survive executor loss, and later
+    scans prune columns and push filters down. With ``partition_by`` (the segment type
+    of HL7 lines) each reader touches only its own partition.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, "materialized")
+    w = df.write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
+    # The written schema is given back, so partition values are never re-typed by inference.
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.select(*df.columns)
 
 
 class Bronze:
@@ -37,7 +45,7 @@ class Bronze:
     @cached_property
     def hl7(self) -> HL7Bronze:
         h = HL7Bronze(self.landing.hl7_lines)
-        h.messages = materialize(h.messages)
+        h.messages = materialize(h.messages, partition_by="segment_type")
         h.patient_ids = HL7Bronze.patient_ids_of(h.messages)
         return h
 
