@@ -44,6 +44,31 @@ FROM m LEFT JOIN s h ON h.filename = m.filename AND h.file_row_number = m.msh_ro
 """
 
 
+# Reference SQL (DuckDB) for hl7_patient_ids over a view ``hl7_lines``.
+HL7_PATIENT_IDS_SQL = """
+WITH m AS (""" + HL7_MESSAGES_SQL + """),
+fp AS (
+  SELECT filename, msh_row_number, message_id, line,
+         row_number() OVER (PARTITION BY filename, msh_row_number ORDER BY file_row_number) AS rn
+  FROM m WHERE segment_type = 'PID' AND msh_row_number IS NOT NULL),
+reps AS (
+  SELECT filename, msh_row_number, message_id, split_part(line, '|', 4) AS patient_id_list,
+         unnest(string_split(split_part(line, '|', 4), '~')) AS rep,
+         unnest(range(1, len(string_split(split_part(line, '|', 4), '~')) + 1)) AS pos
+  FROM fp WHERE rn = 1),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY filename, msh_row_number
+           ORDER BY CASE WHEN split_part(rep, '^', 5) IN ('MR', 'PI', 'RI') THEN 0 ELSE 1 END,
+                    split_part(rep, '^', 4) DESC, pos) AS pick
+  FROM reps)
+SELECT filename, msh_row_number, message_id, patient_id_list,
+       split_part(rep, '^', 1) AS patient_id, split_part(rep, '^', 5) AS patient_id_type,
+       split_part(rep, '^', 4) AS patient_id_auth, split_part(rep, '^', 6) AS patient_id_facility
+FROM ranked WHERE pick = 1
+"""
+
+
 def hl7_input(lines: DataFrame) -> DataFrame:
     """Only ``.hl7`` and ``.txt`` files are HL7 input (``.ack`` files are not)."""
     name = F.col("filename")

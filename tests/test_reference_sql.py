@@ -7,11 +7,12 @@ import pytest
 
 from clinlake import jobs
 from clinlake.plans.bronze_csv import CSV_TABLE_SQL
-from clinlake.plans.bronze_hl7 import HL7_MESSAGES_SQL
+from clinlake.plans.bronze_hl7 import HL7_MESSAGES_SQL, HL7_PATIENT_IDS_SQL
 
 CASES = [
     ("landing_file_list", jobs.LANDING_FILE_LIST_SQL, jobs.landing_file_list),
     ("hl7_messages", HL7_MESSAGES_SQL, jobs.hl7_messages),
+    ("hl7_patient_ids", HL7_PATIENT_IDS_SQL, jobs.hl7_patient_ids),
     *[(f"csv_{k}", CSV_TABLE_SQL[k], getattr(jobs, f"csv_{k}"))
       for k in ("patients", "encounters", "allergies", "immunizations", "medications", "careplans", "conditions",
                 "observations", "organizations", "providers")],
