@@ -24,6 +24,42 @@ CLASS_CODES = {
 }
 
 
+# Reference SQL (DuckDB) for the readmission fact over a view ``silver_encounters``:
+# the plain range join, one row per index discharge.
+FACT_READMISSION_FROM_ENCOUNTERS_SQL = """
+WITH c AS (
+  SELECT *, CASE WHEN upper(trim(encounter_class)) IN ('I', 'IP', 'INPATIENT') THEN 'INPATIENT'
+                 WHEN upper(trim(encounter_class)) IN ('O', 'OP', 'OUTPATIENT') THEN 'OUTPATIENT'
+                 WHEN upper(trim(encounter_class)) IN ('E', 'ED', 'EMERGENCY') THEN 'EMERGENCY'
+                 WHEN upper(trim(encounter_class)) IN ('OBS', 'OBSERVATION') THEN 'OBSERVATION'
+                 ELSE 'UNKNOWN' END AS class
+  FROM silver_encounters),
+idx AS (
+  SELECT source_system, patient_id, encounter_id, discharge_ts, min(class) AS origin_class
+  FROM c WHERE class <> 'UNKNOWN' AND discharge_ts IS NOT NULL
+  GROUP BY ALL),
+nxt AS (
+  SELECT i.source_system, i.patient_id, i.encounter_id, i.discharge_ts, i.origin_class,
+         min(a.admit_ts) AS next_any,
+         min(a.admit_ts) FILTER (WHERE a.class = 'INPATIENT') AS next_inpatient,
+         min(a.admit_ts) FILTER (WHERE a.class = 'OUTPATIENT') AS next_outpatient,
+         min(a.admit_ts) FILTER (WHERE a.class = 'EMERGENCY') AS next_emergency,
+         min(a.admit_ts) FILTER (WHERE a.class = 'OBSERVATION') AS next_observation
+  FROM idx i LEFT JOIN c a
+    ON a.patient_id = i.patient_id AND a.class <> 'UNKNOWN'
+   AND a.admit_ts > i.discharge_ts AND a.admit_ts <= i.discharge_ts + INTERVAL 30 DAY
+  GROUP BY ALL)
+SELECT source_system, patient_id, encounter_id, discharge_ts, origin_class,
+       (next_any IS NOT NULL)::INT AS readmitted_in_30days_flag,
+       (next_inpatient IS NOT NULL)::INT AS readmit_30d_to_inpatient,
+       (next_outpatient IS NOT NULL)::INT AS readmit_30d_to_outpatient,
+       (next_emergency IS NOT NULL)::INT AS readmit_30d_to_emergency,
+       (next_observation IS NOT NULL)::INT AS readmit_30d_to_observation,
+       next_any, next_inpatient, next_outpatient, next_emergency, next_observation
+FROM nxt
+"""
+
+
 def encounter_class(raw: Column) -> Column:
     c = F.upper(F.trim(raw))
     out = F.lit("UNKNOWN")
