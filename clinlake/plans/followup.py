@@ -21,6 +21,32 @@ from clinlake.plans.silver import _code_at_start, resolve_master_id
 FOLLOW_UP_PATTERN = r"(?i)(phone|call|outreach|follow-up|appt)"
 NOTIF_KEY = ["mpi_id", "encounter_id", "notif_ts", "source_system"]
 
+# Reference SQL (DuckDB, times as UTC wall clock) for readmission pairs over a view
+# ``encounter_union``: the plain self-join within 168 hour boundaries.
+READMIT_PAIRS_FROM_ENCOUNTERS_SQL = """
+SELECT a.mpi_id, a.encounter_id AS index_encounter_id, a.discharge_ts AS index_discharge_ts,
+       b.encounter_id AS readmit_encounter_id, b.admit_ts AS readmit_admit_ts,
+       date_diff('hour', date_trunc('hour', a.discharge_ts), date_trunc('hour', b.admit_ts)) AS hours_between
+FROM encounter_union a JOIN encounter_union b ON a.mpi_id = b.mpi_id
+WHERE b.admit_ts > a.discharge_ts
+  AND date_diff('hour', date_trunc('hour', a.discharge_ts), date_trunc('hour', b.admit_ts)) <= 168
+"""
+
+# Reference SQL (DuckDB) for the first contact over views ``discharge_notifications`` and
+# ``post_discharge_contacts``: every later contact of the patient, then the earliest.
+FIRST_CONTACT_SQL = """
+WITH n AS (SELECT DISTINCT mpi_id, encounter_id, notif_ts, source_system FROM discharge_notifications),
+j AS (
+  SELECT n.*, c.contact_ts, c.contact_type,
+         row_number() OVER (PARTITION BY n.mpi_id, n.encounter_id, n.notif_ts, n.source_system
+                            ORDER BY c.contact_ts, c.contact_type) AS rn
+  FROM n LEFT JOIN post_discharge_contacts c ON c.mpi_id = n.mpi_id AND c.contact_ts >= n.notif_ts)
+SELECT mpi_id, encounter_id, notif_ts, source_system, contact_ts AS first_contact_ts,
+       contact_type AS first_contact_type,
+       date_diff('hour', date_trunc('hour', notif_ts), date_trunc('hour', contact_ts)) AS hours_to_contact
+FROM j WHERE rn = 1
+"""
+
 
 def discharge_notifications(b: Bronze, xwalk: DataFrame) -> DataFrame:
     evn = (b.hl7_segment("hl7_evn", keep_key=True).filter(F.col("event_type_code").endswith("A03"))

@@ -18,6 +18,16 @@ ERROR_COLUMNS = ["error_id", "encounter_key", "patient_key", "incident_datetime"
 # Largest rule table that is broadcast to every task; beyond it the rules are joined
 # on the exact-substring key instead.
 RULE_BROADCAST_LIMIT = 100_000
+# Reference SQL (DuckDB) for errors linked to encounters over views ``medical_errors_dedup``
+# and ``encounters_unified``: the plain point-in-padded-interval left join (48 hours).
+ERRORS_WITH_ENCOUNTER_SQL = """
+SELECT e.error_id, u.encounter_key, e.patient_key, e.incident_datetime, e.error_type, e.error_rule_code,
+       e.severity, e.reaction, e.ordering_provider_id, e.condition_code, e.source_system,
+       u.admit_datetime, u.discharge_datetime
+FROM medical_errors_dedup e LEFT JOIN encounters_unified u
+  ON u.patient_key = e.patient_key AND u.admit_datetime - INTERVAL 48 HOUR <= e.incident_datetime
+ AND e.incident_datetime <= coalesce(u.discharge_datetime, u.admit_datetime) + INTERVAL 48 HOUR
+"""
 # Slices per patient when matching medications to the patient's allergens.
 SALTS = 16
 
