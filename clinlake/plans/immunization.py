@@ -32,6 +32,36 @@ VACCINES = [
 ]
 SLICE = ["gender", "city", "state", "organization_id", "provider_id"]
 
+# Reference SQL (DuckDB) for the coverage table over a view ``immunization_enriched``:
+# monthly counts by grouping, to-date counts by correlated distinct counts.
+IMMUNIZATION_COVERAGE_SQL = """
+WITH e AS (SELECT *, CAST(date_trunc('month', imm_date) AS DATE) AS month FROM immunization_enriched),
+g AS (
+  SELECT month, clinical_group, gender, city, state, organization_id, provider_id,
+         count(DISTINCT patient_id) AS patients_vaccinated_group, count(*) AS doses
+  FROM e GROUP BY ALL),
+a AS (
+  SELECT month, gender, city, state, organization_id, provider_id, count(DISTINCT patient_id) AS patients_vaccinated_any
+  FROM e GROUP BY ALL),
+m AS (SELECT g.*, a.patients_vaccinated_any FROM g JOIN a USING (month, gender, city, state, organization_id, provider_id)),
+t AS (
+  SELECT m.*,
+    (SELECT count(DISTINCT x.patient_id) FROM e x
+      WHERE x.clinical_group = m.clinical_group AND x.gender = m.gender AND x.city = m.city AND x.state = m.state
+        AND x.organization_id = m.organization_id AND x.provider_id = m.provider_id AND x.month <= m.month)
+      AS patients_group_to_date,
+    (SELECT count(DISTINCT x.patient_id) FROM e x
+      WHERE x.gender = m.gender AND x.city = m.city AND x.state = m.state
+        AND x.organization_id = m.organization_id AND x.provider_id = m.provider_id AND x.month <= m.month)
+      AS patients_any_to_date
+  FROM m)
+SELECT month, clinical_group, gender, city, state, organization_id, provider_id, patients_vaccinated_group,
+       patients_vaccinated_any, doses, patients_group_to_date, patients_any_to_date,
+       round(patients_vaccinated_group / patients_vaccinated_any, 6) AS coverage_month_ratio,
+       round(patients_group_to_date / patients_any_to_date, 6) AS coverage_to_date_ratio
+FROM t
+"""
+
 
 def vaccine_lookup(spark) -> DataFrame:
     return spark.createDataFrame(VACCINES, "code string, clinical_group string, vaccine_name string")
