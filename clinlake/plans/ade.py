@@ -17,6 +17,40 @@ DRUG_NAMES = ["AMOXICILLIN", "PENICILLIN", "IBUPROFEN", "ASPIRIN", "METFORMIN",
 PROXY_DRUG_NAMES = DRUG_NAMES[:7]
 AGENT_SUFFIX = r"\s*(\(SUBSTANCE\)|\(ORGANISM\)|\(FINDING\))\s*"
 
+# Reference SQL (DuckDB) for the monthly rates over a view ``silver_allergy``.
+ADE_RATE_MONTHLY_FROM_SILVER_SQL = r"""
+WITH ev AS (
+  SELECT *,
+         CASE WHEN upper(severity) IN ('SEVERE', 'MODERATE', 'MILD') THEN upper(severity) ELSE 'UNKNOWN' END
+           AS severity_bkt,
+         trim(regexp_replace(upper(coalesce(standard_display, display_group, code, 'UNKNOWN')),
+                             '\s*(\(SUBSTANCE\)|\(ORGANISM\)|\(FINDING\))\s*', '', 'g')) AS agent_norm,
+         CASE WHEN upper(category) IN ('DRUG ALLERGY', 'MEDICATION', 'MISCELLANEOUS CONTRAINDICATION')
+                OR regexp_matches(upper(coalesce(standard_display, '')),
+                     'AMOXICILLIN|PENICILLIN|IBUPROFEN|ASPIRIN|METFORMIN|LISINOPRIL|ATORVASTATIN|WARFARIN|CODEINE')
+              THEN 1 ELSE 0 END AS is_drug_event
+  FROM silver_allergy WHERE event_dt IS NOT NULL),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY mpi_id, CAST(event_dt AS DATE), agent_norm
+                               ORDER BY event_dt DESC, source_system NULLS LAST, code NULLS LAST,
+                                        standard_display NULLS LAST) AS rn
+  FROM ev),
+m AS (
+  SELECT CAST(date_trunc('month', event_dt) AS DATE) AS period_month,
+         count(DISTINCT CASE WHEN is_drug_event = 1 THEN agent_norm END) AS ade_events_drug,
+         count(DISTINCT agent_norm) AS ade_events_all
+  FROM d WHERE rn = 1 GROUP BY 1),
+mem AS (
+  SELECT CAST(date_trunc('month', event_dt) AS DATE) AS period_month, count(DISTINCT mpi_id) AS members_obs
+  FROM silver_allergy WHERE event_dt IS NOT NULL GROUP BY 1)
+SELECT period_month, ade_events_drug, ade_events_all, members_obs,
+       CASE WHEN members_obs > 0 THEN round(CAST(ade_events_drug AS DECIMAL(38, 10)) * 100 / members_obs, 2) END
+         AS ade_per_100_drug,
+       CASE WHEN members_obs > 0 THEN round(CAST(ade_events_all AS DECIMAL(38, 10)) * 100 / members_obs, 2) END
+         AS ade_per_100_all
+FROM m JOIN mem USING (period_month)
+"""
+
 
 def _drug_rule(names: list[str]):
     disp = F.upper(F.coalesce(F.col("standard_display"), F.lit("")))
