@@ -28,6 +28,34 @@ FROM medical_errors_dedup e LEFT JOIN encounters_unified u
   ON u.patient_key = e.patient_key AND u.admit_datetime - INTERVAL 48 HOUR <= e.incident_datetime
  AND e.incident_datetime <= coalesce(u.discharge_datetime, u.admit_datetime) + INTERVAL 48 HOUR
 """
+# Reference SQL (DuckDB) for drug-allergy conflicts over views ``medications_unified`` and
+# ``silver_allergy``: every same-patient pair, then the literal containment test.
+DRUG_ALLERGY_CONFLICTS_SQL = """
+SELECT md5(coalesce(m.patient_key, '') || coalesce(upper(m.med_code_or_text), '') || coalesce(a.standard_display, '')
+           || coalesce(a.reaction_text, '') || coalesce(a.severity, '')) AS error_id,
+       CAST(NULL AS VARCHAR) AS encounter_key, m.patient_key, m.start_dt AS incident_datetime,
+       'MEDICATION' AS error_type, 'DRUG_ALLERGY_CONFLICT' AS error_rule_code, a.severity,
+       a.reaction_text AS reaction, CAST(NULL AS VARCHAR) AS ordering_provider_id,
+       CAST(NULL AS VARCHAR) AS condition_code, 'UNIFIED' AS source_system
+FROM medications_unified m JOIN silver_allergy a ON a.mpi_id = m.patient_key
+WHERE trim(coalesce(a.standard_display, '')) <> ''
+  AND contains(upper(m.med_code_or_text), upper(a.standard_display))
+"""
+
+# Reference SQL (DuckDB) for contraindications over views ``medications_unified``,
+# ``drug_rules`` and ``diagnoses_unified``.
+CONTRAINDICATIONS_SQL = """
+SELECT md5(coalesce(m.patient_key, '') || coalesce(m.med_code_or_text, '') || coalesce(r.contra_dx_code, '')
+           || 'CONTRA') AS error_id,
+       CAST(NULL AS VARCHAR) AS encounter_key, m.patient_key, m.start_dt AS incident_datetime,
+       'MEDICATION' AS error_type, r.rule_id AS error_rule_code, CAST(NULL AS VARCHAR) AS severity,
+       CAST(NULL AS VARCHAR) AS reaction, CAST(NULL AS VARCHAR) AS ordering_provider_id,
+       d.code AS condition_code, 'UNIFIED' AS source_system
+FROM medications_unified m
+JOIN drug_rules r ON trim(coalesce(r.drug_text_or_code, '')) <> '' AND contains(m.med_code_or_text, r.drug_text_or_code)
+JOIN diagnoses_unified d ON d.patient_key = m.patient_key AND upper(d.code) = upper(r.contra_dx_code)
+WHERE trim(coalesce(r.contra_dx_code, '')) <> '' AND trim(coalesce(d.code, '')) <> ''
+"""
 # Slices per patient when matching medications to the patient's allergens.
 SALTS = 16
 
