@@ -407,7 +407,7 @@ def allergy_events(b: Bronze, xwalk: DataFrame | None = None) -> DataFrame:
         blank_to_null(F.col("allergen_code")).alias("code"),
         F.coalesce(blank_to_null(F.col("allergen_text")), blank_to_null(F.col("allergen_code"))).alias("_display"),
         F.col("allergy_type_desc").alias("_category"), F.col("severity_desc").alias("_severity"),
-        F.coalesce(blank_to_null(F.col("reaction_first")), blank_to_null(F.col("reaction_raw"))).alias("reaction_text"),
+        blank_to_null(F.col("reaction_first")).alias("reaction_text"),
         F.lit("HL7").alias("source_system"))
     hl7 = _normalized(resolve_master_id(al1, xwalk, "patient_source_id", "HL7", "MPI-HL7-"))
     a = b.csv("allergies").select(
