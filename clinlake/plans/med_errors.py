@@ -153,9 +153,14 @@ def contraindications(meds: DataFrame, rules: DataFrame, dx: DataFrame) -> DataF
         # Exact substring equi-join: a text contains a drug of length L exactly when one
         # of its length-L substrings equals it; lengths come from the rules themselves.
         lengths = [row[0] for row in r.select(F.length("_drug").alias("n")).distinct().collect()]
-        subs = meds.withColumn("_sub", F.explode(F.array_distinct(F.flatten(F.array(*[
-            F.transform(F.sequence(F.lit(1), F.greatest(F.length("med_code_or_text") - n + 1, F.lit(1))),
-                        lambda i, n=n: F.substring(F.col("med_code_or_text"), i, n)) for n in lengths])))))
+
+        def substrings_of_length(n: int) -> Column:
+            text = F.col("med_code_or_text")
+            starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+            return F.transform(starts, lambda i: F.substring(text, i, n))
+
+        subs = meds.withColumn("_sub", F.explode(F.array_distinct(F.flatten(
+            F.array(*[substrings_of_length(n) for n in lengths])))))
         hits = subs.join(r, subs["_sub"] == r["_drug"]).drop("_sub")
     d = dx.select("patient_key", F.col("code").alias("condition_code"), F.upper(F.col("code")).alias("_udx")).filter(
         blank_to_null(F.col("condition_code")).isNotNull())

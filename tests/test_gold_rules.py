@@ -79,3 +79,20 @@ def test_drug_allergy_conflicts_match_brute_force(spark):
     want = sorted((p, t, rx or "") for p, text, t in meds for q, a, rx, sev in alls
                   if p == q and a and a.strip() and a.upper() in text.upper())
     assert got == want
+
+
+def test_contraindications_large_rule_path_matches_broadcast(spark, monkeypatch):
+    from clinlake.plans import med_errors
+
+    meds = spark.createDataFrame(
+        [("p1", "314076 lisinopril 10 MG", D), ("p1", "aspirin", D), ("p2", "314076", D), ("p3", "x 310798 y", D)],
+        "patient_key string, med_code_or_text string, start_dt timestamp_ntz")
+    rules = spark.createDataFrame(
+        [("314076", "38341003", "R1", "a"), ("aspirin", "", "R2", "b"), ("310798", "160903007", "R3", "c"),
+         ("", "1", "R4", "d")], "drug_text_or_code string, contra_dx_code string, rule_id string, rule_desc string")
+    dx = spark.createDataFrame([("p1", "38341003"), ("p2", "38341003"), ("p3", "160903007"), ("p3", "160903007")],
+                               "patient_key string, code string")
+    small = sorted(map(tuple, med_errors.contraindications(meds, rules, dx).collect()))
+    monkeypatch.setattr(med_errors, "RULE_BROADCAST_LIMIT", 0)
+    large = sorted(map(tuple, med_errors.contraindications(meds, rules, dx).collect()))
+    assert small == large and len(small) == 4
