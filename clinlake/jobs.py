@@ -25,8 +25,8 @@ ERRORS_AS_OF = "2025-07-01 00:00:00"
 class Context:
     """One landing with its bronze, silver and gold DataFrames, built lazily and shared."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.landing = Landing(spark, root)
+    def __init__(self, spark: SparkSession, root: str, landing: Landing | None = None):
+        self.landing = landing or Landing(spark, root)
         self.b = Bronze(self.landing)
 
     @cached_property

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from clinlake.jobs import ADE_AS_OF, FOLLOWUP_AS_OF, Context
 from clinlake.plans import ade, bronze_ccda, bronze_csv, followup, immunization, med_errors, readmission, silver
-from clinlake.plans.bronze_hl7 import SEGMENT_TABLES, HL7Bronze, MSG_KEY, PATIENT_COLS
+from clinlake.plans.bronze_hl7 import SEGMENT_TABLES, HL7Bronze, hl7_messages, hl7_patient_ids
 from clinlake.session import shared_dir
+from clinlake.sources.landing import Landing
 from clinlake.sources.sinks import TableStore, replace_by_file, upsert
 from clinlake.streaming import jobs as streaming
 
@@ -52,27 +53,17 @@ def hl7_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Raw bronze lines with message ids, then the eleven segment tables."""
     ctx = Context(spark, root)
     store = store_for(spark, root)
-    msgs = store.overwrite("hl7_messages", hl7_messages_with_load(ctx))
+    msgs = store.overwrite("hl7_messages", hl7_messages(ctx.landing.hl7_lines, keep_load_ts=True))
     bronze = store.overwrite("hl7_bronze_lines", msgs.select(
         "filename", "file_row_number", "segment_type", "line", "message_id", "load_ts"))
     h = HL7Bronze.__new__(HL7Bronze)
     h.messages = msgs.drop("load_ts")
-    h.patient_ids = store.overwrite("hl7_patient_ids", _patient_ids(h.messages))
+    h.patient_ids = store.overwrite("hl7_patient_ids", hl7_patient_ids(h.messages))
     for name in SEGMENT_TABLES:
         store.overwrite(name, h.segment(name))
     return bronze
 
 
-def hl7_messages_with_load(ctx: Context) -> DataFrame:
-    from clinlake.plans.bronze_hl7 import hl7_messages
-    return hl7_messages(ctx.landing.hl7_lines, keep_load_ts=True)
-
-
-def _patient_ids(messages: DataFrame) -> DataFrame:
-    from clinlake.plans.bronze_hl7 import hl7_patient_ids
-    return hl7_patient_ids(messages)
-
-
 def ccda_batch_load(spark: SparkSession, root: str) -> DataFrame:
     """Validate and parse every delivery; domain tables hold each file's latest parsed delivery.
 
@@ -226,8 +217,6 @@ def ccda_silver_stream(spark: SparkSession, root: str) -> DataFrame:
 def silver_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """Land HL7 and CSV lines as they arrive, then append the follow-up silver events
     (encounters, notifications, contacts) derived from everything landed so far."""
-    from clinlake.sources.landing import Landing
-
     hl7_target, hl7_ckpt = _stream_dirs(spark, root, "events_hl7")
     csv_target, csv_ckpt = _stream_dirs(spark, root, "events_csv")
     r = root.rstrip("/")
@@ -236,15 +225,9 @@ def silver_events_stream(spark: SparkSession, root: str) -> DataFrame:
     streaming.run_available(streaming.stream_table(spark, f"{r}/hl7_lines.parquet", hl7_schema), hl7_target, hl7_ckpt)
     streaming.run_available(streaming.stream_table(spark, f"{r}/csv_lines.parquet", csv_schema), csv_target, csv_ckpt)
 
-    class Landed(Landing):
-        pass
-
-    landed = Landed(spark, r)
-    landed.__dict__["hl7_lines"] = streaming.read_batches(spark, hl7_target, hl7_schema)
-    landed.__dict__["csv_lines"] = streaming.read_batches(spark, csv_target, csv_schema)
-    from clinlake.plans.bundle import Bronze
-    ctx = Context.__new__(Context)
-    ctx.landing, ctx.b = landed, Bronze(landed)
+    landed = Landing(spark, r, tables={"hl7_lines": streaming.read_batches(spark, hl7_target, hl7_schema),
+                                       "csv_lines": streaming.read_batches(spark, csv_target, csv_schema)})
+    ctx = Context(spark, r, landing=landed)
     enc = ctx.encounter_union.withColumn("event", F.lit("encounter"))
     notif = ctx.notifications.withColumn("event", F.lit("notification"))
     cont = ctx.contacts.withColumn("event", F.lit("contact"))

@@ -24,14 +24,21 @@ LANDING_TABLES = ("hl7_lines", "csv_lines", "ccda_docs", "allergen_codes", "drug
 
 
 class Landing:
-    """The landed tables under one root folder, read lazily as Parquet."""
+    """The landed tables under one root folder, read lazily as Parquet.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``tables`` replaces some of them with DataFrames already at hand, such as lines
+    landed so far by a streaming job.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None):
         ensure_session(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        self.tables = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     @cached_property
