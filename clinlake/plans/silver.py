@@ -290,6 +290,39 @@ def merge_patients(target: DataFrame | None, silver: DataFrame, now: Column | No
 
 # -- encounters -----------------------------------------------------------------------
 
+# Reference SQL (DuckDB) for silver encounters over views ``csv_encounters``, ``hl7_pv1``
+# (with ``patient_id_list``) and ``ccda_encounters``, parsing times independently.
+SILVER_ENCOUNTERS_SQL = r"""
+WITH csv AS (
+  SELECT *, trim(start) AS s, trim(stop) AS e FROM csv_encounters),
+iso AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(s, '(\d{8}|\d{12}|\d{14})') THEN try_strptime(rpad(s, 14, '0'), '%Y%m%d%H%M%S')
+         WHEN regexp_full_match(s, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:?\d{2})?')
+         THEN TRY_CAST(regexp_replace(s, '(Z|[+-]\d{2}:?\d{2})$', '') AS TIMESTAMP) END AS admit_ts,
+    CASE WHEN regexp_full_match(e, '(\d{8}|\d{12}|\d{14})') THEN try_strptime(rpad(e, 14, '0'), '%Y%m%d%H%M%S')
+         WHEN regexp_full_match(e, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:?\d{2})?')
+         THEN TRY_CAST(regexp_replace(e, '(Z|[+-]\d{2}:?\d{2})$', '') AS TIMESTAMP) END AS discharge_ts
+  FROM csv)
+SELECT id AS encounter_id, patient AS patient_id, admit_ts, discharge_ts,
+       upper(trim(encounterclass)) AS encounter_class, CAST(NULL AS VARCHAR) AS preadmit_number,
+       CAST(NULL AS VARCHAR) AS facility_id, 'CSV' AS source_system
+FROM iso
+UNION ALL
+SELECT visit_number, patient_id_list,
+       CASE WHEN regexp_full_match(admit_dt_raw, '\d{14}([+-]\d{4})?') THEN try_strptime(left(admit_dt_raw, 14), '%Y%m%d%H%M%S')
+            WHEN regexp_full_match(admit_dt_raw, '\d{8}') THEN try_strptime(admit_dt_raw, '%Y%m%d') END,
+       CASE WHEN regexp_full_match(discharge_dt_raw, '\d{14}([+-]\d{4})?') THEN try_strptime(left(discharge_dt_raw, 14), '%Y%m%d%H%M%S')
+            WHEN regexp_full_match(discharge_dt_raw, '\d{8}') THEN try_strptime(discharge_dt_raw, '%Y%m%d') END,
+       upper(trim(patient_class)), nullif(trim(preadmit_number), ''), nullif(trim(loc_facility), ''), 'HL7'
+FROM hl7_pv1
+UNION ALL
+SELECT md5(coalesce(document_id, '') || '|' || coalesce(strftime(start_iso, '%Y-%m-%d %H:%M:%S'), '')), patient_id,
+       start_iso, stop_iso, 'OUTPATIENT', CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), 'CCDA'
+FROM ccda_encounters
+"""
+
+
 def silver_encounters(b: Bronze) -> DataFrame:
     """Wall-clock encounters of the three feeds with upper-cased class; repeats stay."""
     e = b.csv("encounters")
