@@ -60,6 +60,36 @@ def patient_records(b: Bronze) -> DataFrame:
     return csv.unionByName(hl7).unionByName(ccda)
 
 
+# Reference SQL (DuckDB) for the patient crosswalk over a view ``patient_records``
+# (source, id, first_name, last_name, dob, sex, city, state).
+PATIENT_CROSSWALK_SQL = """
+WITH k AS (
+  SELECT *,
+    CASE WHEN nullif(trim(first_name), '') IS NOT NULL AND nullif(trim(last_name), '') IS NOT NULL
+              AND dob IS NOT NULL AND nullif(trim(sex), '') IS NOT NULL
+         THEN concat_ws('|', 'K', upper(trim(first_name)), upper(trim(last_name)), CAST(dob AS VARCHAR), upper(trim(sex)))
+         ELSE concat_ws('|', 'I', source, coalesce(id, '')) END AS key,
+    CASE source WHEN 'CSV' THEN 1 WHEN 'HL7' THEN 2 WHEN 'CCDA' THEN 3 ELSE 9 END AS prio
+  FROM patient_records),
+b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY prio, id NULLS FIRST, trim(first_name) NULLS FIRST,
+                                 trim(last_name) NULLS FIRST, dob NULLS FIRST, trim(sex) NULLS FIRST,
+                                 city NULLS FIRST, state NULLS FIRST) AS rn
+    FROM k) WHERE rn = 1),
+g AS (
+  SELECT key, min(id) FILTER (WHERE source = 'HL7') AS hl7_patient_id,
+         min(id) FILTER (WHERE source = 'CSV') AS csv_patient_id,
+         min(id) FILTER (WHERE source = 'CCDA') AS ccda_patient_id,
+         concat_ws('>', CASE WHEN bool_or(source = 'CSV') THEN 'CSV' END, CASE WHEN bool_or(source = 'HL7') THEN 'HL7' END,
+                   CASE WHEN bool_or(source = 'CCDA') THEN 'CCDA' END) AS source_priority
+  FROM k GROUP BY key)
+SELECT md5(g.key) AS mpi_id, hl7_patient_id, csv_patient_id, ccda_patient_id, trim(b.first_name) AS first_name,
+       trim(b.last_name) AS last_name, b.dob, trim(b.sex) AS sex, b.city, b.state, source_priority
+FROM g JOIN b USING (key)
+"""
+
+
 def patient_crosswalk(b: Bronze) -> DataFrame:
     """Master patient index: exact match on upper-cased name, birth date and sex.
 
