@@ -166,10 +166,12 @@ csv_claims_transactions = _csv("claims_transactions")
 # -- HL7 bronze -----------------------------------------------------------------------------
 
 def hl7_messages(spark, root):
+    """HL7 lines with segment type, message control id and the row of their MSH line."""
     return Bronze(Landing(spark, root)).hl7.messages
 
 
 def hl7_patient_ids(spark, root):
+    """One best patient identifier per HL7 message, from its first PID line."""
     return Bronze(Landing(spark, root)).hl7.patient_ids
 
 
@@ -201,22 +203,27 @@ def _parsed(spark, root):
 
 
 def ccda_manifest(spark, root):
+    """Ingest manifest: status, reason, per-domain row counts and ids per C-CDA delivery."""
     return bronze_ccda.ccda_manifest(_parsed(spark, root))
 
 
 def ccda_identifiers(spark, root):
+    """Patient id and document id of each parsed C-CDA delivery."""
     return bronze_ccda.ccda_identifiers(_parsed(spark, root))
 
 
 def ccda_sections(spark, root):
+    """Every section of every parsed C-CDA delivery, with title and code."""
     return bronze_ccda.ccda_sections(_parsed(spark, root))
 
 
 def ccda_narrative_rows(spark, root):
+    """Rows of the first narrative table of allergy, plan and social sections."""
     return bronze_ccda.ccda_narrative_rows(_parsed(spark, root))
 
 
 def ccda_demographics(spark, root):
+    """One demographics row per parsed C-CDA delivery."""
     return bronze_ccda.ccda_demographics(_parsed(spark, root))
 
 
@@ -244,27 +251,33 @@ ccda_social_history = _ccda("social_history")
 # -- silver -------------------------------------------------------------------------------
 
 def patient_crosswalk(spark, root):
+    """Master patient index linking CSV, HL7 and C-CDA patient ids."""
     return Context(spark, root).xwalk
 
 
 def provider_crosswalk(spark, root):
+    """Master provider ids linking HL7 doctors and CSV providers on name and organization."""
     return silver.provider_crosswalk(Context(spark, root).b)
 
 
 def facility_crosswalk(spark, root):
+    """Master facility ids linking HL7 facilities and CSV organizations on name."""
     return silver.facility_crosswalk(Context(spark, root).b)
 
 
 def payer_crosswalk(spark, root):
+    """Master payer ids linking HL7 insurance plans and CSV payers on name."""
     return silver.payer_crosswalk(Context(spark, root).b)
 
 
 def patient_dim(spark, root):
+    """Master patients with demographics, preferring their first CSV record."""
     c = Context(spark, root)
     return silver.patient_dim(c.b, c.xwalk)
 
 
 def silver_patient(spark, root):
+    """Patients of all three feeds in one silver layout; repeats stay."""
     return silver.silver_patient(Context(spark, root).b)
 
 
@@ -275,42 +288,51 @@ def merge_patients(spark, root):
 
 
 def silver_encounters(spark, root):
+    """Wall-clock encounters of all three feeds with upper-cased class."""
     return silver.silver_encounters(Context(spark, root).b)
 
 
 def encounter_union(spark, root):
+    """Encounters of all feeds on master patient ids, as instants, with facility, provider, payer."""
     return Context(spark, root).encounter_union
 
 
 def silver_allergy(spark, root):
+    """Normalized allergies of all feeds, one row per patient, code, time and source."""
     return Context(spark, root).silver_allergy
 
 
 def allergen_code_normalization(spark, root):
+    """HL7 allergen codes mapped to standard displays by lookup, then by name patterns."""
     c = Context(spark, root)
     return silver.allergen_code_normalization(c.b, c.landing.allergen_codes)
 
 
 def allergen_star(spark, root):
+    """Allergy facts carrying a content-hash allergen key."""
     return silver.allergen_star(Context(spark, root).silver_allergy)[1]
 
 
 def immunization_union(spark, root):
+    """CSV doses with patient, organization and provider, plus C-CDA doses."""
     return Context(spark, root).immunizations
 
 
 # -- readmission ---------------------------------------------------------------------------
 
 def next_admissions(spark, root, days: int = 30):
+    """Each known-class discharge's earliest later admission within a window, per class."""
     n = readmission.next_admissions(silver.silver_encounters(Context(spark, root).b), days)
     return n.drop("origin_class")
 
 
 def fact_readmission(spark, root, days: int = 30):
+    """30-day readmission flags per index discharge, overall, by class and by class pair."""
     return readmission.fact_readmission(silver.silver_encounters(Context(spark, root).b), days)
 
 
 def dim_patient_readmission(spark, root):
+    """Patients of the readmission fact with name, gender and birth date parts."""
     c = Context(spark, root)
     fact = readmission.fact_readmission(silver.silver_encounters(c.b))
     return readmission.dim_patient_readmission(silver.silver_patient(c.b), fact)
@@ -319,135 +341,165 @@ def dim_patient_readmission(spark, root):
 # -- follow-up ---------------------------------------------------------------------------------
 
 def discharge_notifications(spark, root):
+    """HL7 discharge events and C-CDA plan-of-care rows as discharge notifications."""
     return Context(spark, root).notifications
 
 
 def post_discharge_contacts(spark, root):
+    """CSV care plans as post-discharge contacts, follow-up calls marked."""
     return Context(spark, root).contacts
 
 
 def first_contact(spark, root):
+    """Each notification's first same-patient contact at or after it, with hours between."""
     c = Context(spark, root)
     return followup.first_contact(c.notifications, c.contacts)
 
 
 def readmit_pairs(spark, root, hours: int = 168):
+    """Same-patient discharge and later admission pairs within a number of hours."""
     return followup.readmit_pairs(Context(spark, root).encounter_union, hours)
 
 
 def followup_flags(spark, root, hours: int = 168):
+    """Follow-up and readmission flags per discharge notification."""
     return Context(spark, root).followup_flags(hours)
 
 
 def followup_monthly(spark, root, hours: int = 168):
+    """Monthly follow-up rate by provider, facility and payer."""
     c = Context(spark, root)
     return followup.followup_monthly(c.followup_flags(hours), c.encounter_union)
 
 
 def followup_recent(spark, root, as_of: str = FOLLOWUP_AS_OF, days: int = 30):
+    """Recent discharge notifications with their flags, newest first."""
     return followup.followup_recent(Context(spark, root).followup_flags(), as_of, days)
 
 
 # -- adverse drug events ---------------------------------------------------------------------
 
 def ade_events(spark, root):
+    """Dated allergy rows as adverse-event candidates, one per patient, day and agent."""
     return Context(spark, root).ade_events
 
 
 def ade_monthly(spark, root):
+    """Monthly distinct agents (drug and all) and patients with allergy rows."""
     c = Context(spark, root)
     return ade.ade_monthly(c.ade_events, c.silver_allergy)
 
 
 def ade_rate_monthly(spark, root):
+    """Monthly adverse drug events per 100 observed members."""
     return Context(spark, root).ade_rates
 
 
 def ade_patient_history(spark, root, as_of: str = ADE_AS_OF):
+    """Per patient: first and last drug event, totals by severity, agents, days since last."""
     return ade.ade_patient_history(Context(spark, root).ade_events, as_of)
 
 
 def ade_patient_month(spark, root):
+    """Per patient and month: drug, all and per-severity event counts."""
     return ade.ade_patient_month(Context(spark, root).ade_events)
 
 
 def ade_top_agents(spark, root, k: int = 100):
+    """The k agents with the most drug events."""
     return ade.ade_top_agents(Context(spark, root).ade_events, k)
 
 
 def ade_patient_top_agents(spark, root, k: int = 5):
+    """Each patient's top k drug-event agents with rank."""
     return ade.ade_patient_top_agents(Context(spark, root).ade_events, k)
 
 
 def ade_source_mix(spark, root):
+    """Adverse event rows per month and source."""
     return ade.ade_source_mix(Context(spark, root).ade_events)
 
 
 def ade_severity_mix(spark, root):
+    """Adverse event rows per month and severity."""
     return ade.ade_severity_mix(Context(spark, root).ade_events)
 
 
 def ade_summary(spark, root, as_of: str = ADE_AS_OF):
+    """Patient drug-event history with the rates of its last month and its top agents."""
     c = Context(spark, root)
     return ade.ade_summary(ade.ade_patient_history(c.ade_events, as_of), c.ade_rates,
                            ade.ade_patient_top_agents(c.ade_events))
 
 
 def adr_proxy(spark, root):
+    """Silver allergy rows that look like drug reactions, before de-duplication."""
     return ade.adr_proxy(Context(spark, root).silver_allergy)
 
 
 # -- medication errors ----------------------------------------------------------------------
 
 def drug_allergy_conflicts(spark, root):
+    """Medications whose text contains an allergen of the same patient."""
     c = Context(spark, root)
     return med_errors.drug_allergy_conflicts(c.meds, c.silver_allergy)
 
 
 def cancelled_orders(spark, root):
+    """Cancelled HL7 orders as procedure errors with patient, provider and time."""
     c = Context(spark, root)
     return med_errors.cancelled_orders(c.b, c.xwalk)
 
 
 def contraindications(spark, root):
+    """Medications a rule says conflict with a diagnosis the patient has."""
     c = Context(spark, root)
     return med_errors.contraindications(c.meds, c.landing.drug_rules, med_errors.diagnoses_unified(c.b, c.xwalk))
 
 
 def medical_errors(spark, root):
+    """The three error rules in one error fact."""
     return Context(spark, root).errors
 
 
 def medical_errors_dedup(spark, root):
+    """The latest incident per error id."""
     return Context(spark, root).errors_dedup
 
 
 def errors_with_encounter(spark, root, hours: int = 48):
+    """Errors linked to every same-patient encounter whose padded window holds them."""
     return Context(spark, root).errors_linked(hours)
 
 
 def errors_in_horizon(spark, root, start: str = "2008-01-01", as_of: str = ERRORS_AS_OF):
+    """Errors with an incident between a start date and the report date."""
     return med_errors.errors_in_horizon(Context(spark, root).errors_dedup, start, as_of)
 
 
 def errors_monthly(spark, root, hours: int = 48):
+    """Linked errors per month."""
     return Context(spark, root).errors_monthly(hours)
 
 
 def members_monthly(spark, root):
+    """Distinct admitted patients per month."""
     return med_errors.members_monthly(Context(spark, root).encounters_unified)
 
 
 def admissions_monthly(spark, root):
+    """Distinct admitted encounters per month."""
     return med_errors.admissions_monthly(Context(spark, root).encounters_unified)
 
 
 def errors_per_members(spark, root, hours: int = 48):
+    """Errors per 1,000 admitted members per month."""
     c = Context(spark, root)
     return med_errors.errors_per_members(c.errors_monthly(hours), med_errors.members_monthly(c.encounters_unified))
 
 
 def errors_per_encounters(spark, root, hours: int = 48):
+    """Errors per 1,000 admitted encounters per month."""
     c = Context(spark, root)
     return med_errors.errors_per_encounters(c.errors_monthly(hours),
                                             med_errors.admissions_monthly(c.encounters_unified))
@@ -456,44 +508,54 @@ def errors_per_encounters(spark, root, hours: int = 48):
 # -- immunization coverage ----------------------------------------------------------------------
 
 def dim_vaccine(spark, root):
+    """Vaccine group and name per vaccine code seen."""
     return immunization.dim_vaccine(Context(spark, root).immunizations)
 
 
 def dim_date(spark, root):
+    """Calendar from the first to the last dose date."""
     return immunization.dim_date(Context(spark, root).immunizations)
 
 
 def dim_location(spark, root):
+    """Distinct dose locations with a hash key."""
     return immunization.dim_location(Context(spark, root).immunizations)
 
 
 def immunization_enriched(spark, root):
+    """Dated doses with vaccine group and defaulted slice columns."""
     return Context(spark, root).enriched_doses
 
 
 def coverage_month(spark, root):
+    """Monthly share of vaccinated patients per slice who got each group, with doses."""
     return immunization.coverage_month(Context(spark, root).enriched_doses)
 
 
 def coverage_to_date(spark, root):
+    """Cumulative share per slice and group up to each month."""
     return immunization.coverage_to_date(Context(spark, root).enriched_doses)
 
 
 def immunization_coverage(spark, root):
+    """Monthly and to-date coverage ratios per group and slice."""
     return Context(spark, root).coverage
 
 
 # -- data quality ---------------------------------------------------------------------------
 
 def dq_nulls_by_source(spark, root):
+    """Silver allergy rows without an event date, per source."""
     return quality.dq_nulls_by_source(Context(spark, root).silver_allergy)
 
 
 def dq_latest_rows(spark, root, n: int = 20):
+    """The most recent HL7 allergy rows, ranked."""
     return quality.dq_latest_rows(Context(spark, root).silver_allergy, n)
 
 
 def dq_key_uniqueness(spark, root):
+    """Rows against distinct keys for the error fact and the ADE events."""
     from pyspark.sql import functions as F
     c = Context(spark, root)
     return quality.dq_key_uniqueness({
@@ -503,32 +565,40 @@ def dq_key_uniqueness(spark, root):
 
 
 def dq_link_coverage(spark, root):
+    """Errors linked and not linked to an encounter."""
     return quality.dq_link_coverage(Context(spark, root).errors_linked())
 
 
 def dq_time_bounds(spark, root):
+    """Earliest and latest incident of the error fact."""
     return quality.dq_time_bounds(Context(spark, root).errors_dedup)
 
 
 def dq_unknown_counts(spark, root):
+    """Placeholder counts per column of the linked error fact."""
     return quality.dq_unknown_counts(Context(spark, root).errors_linked())
 
 
 def dq_ratio_profile(spark, root):
+    """Coverage ratios below one and equal to one."""
     return quality.dq_ratio_profile(Context(spark, root).coverage)
 
 
 def dq_ratio_violations(spark, root):
+    """Coverage rows whose numerator exceeds the denominator."""
     return quality.dq_ratio_violations(Context(spark, root).coverage)
 
 
 def dq_small_denominators(spark, root):
+    """Coverage slices with one to three vaccinated patients."""
     return quality.dq_small_denominators(Context(spark, root).coverage)
 
 
 def dq_crosswalk(spark, root):
+    """Health checks of the facility crosswalk."""
     return quality.dq_crosswalk(silver.facility_crosswalk(Context(spark, root).b))
 
 
 def dq_duplicate_rows(spark, root):
+    """CSV medication records that occur more than once."""
     return quality.dq_duplicate_rows(Context(spark, root).b.csv("medications"))

@@ -21,7 +21,7 @@ from clinlake.sources.sinks import TableStore, replace_by_file, upsert
 from clinlake.streaming import jobs as streaming
 
 
-def store_for(spark: SparkSession, root: str) -> TableStore:
+def _store_for(spark: SparkSession, root: str) -> TableStore:
     tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
     return TableStore(spark, f"{shared_dir(spark)}/tables/{tag}")
 
@@ -37,7 +37,7 @@ def csv_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Parse every extract kind into its bronze table (reloaded files replace their rows)
     and publish the per-file load report."""
     ctx = Context(spark, root)
-    store = store_for(spark, root)
+    store = _store_for(spark, root)
     lines = ctx.landing.csv_lines
     kinds = lines.select(bronze_csv.extract_kind(F.col("src_filename")).alias("k")).distinct()
     present = {r.k for r in kinds.collect()}
@@ -52,7 +52,7 @@ def csv_bronze_load(spark: SparkSession, root: str) -> DataFrame:
 def hl7_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Raw bronze lines with message ids, then the eleven segment tables."""
     ctx = Context(spark, root)
-    store = store_for(spark, root)
+    store = _store_for(spark, root)
     msgs = store.overwrite("hl7_messages", hl7_messages(ctx.landing.hl7_lines, keep_load_ts=True))
     bronze = store.overwrite("hl7_bronze_lines", msgs.select(
         "filename", "file_row_number", "segment_type", "line", "message_id", "load_ts"))
@@ -71,7 +71,7 @@ def ccda_batch_load(spark: SparkSession, root: str) -> DataFrame:
     domain tables, so a failure in between is repaired by the next run.
     """
     ctx = Context(spark, root)
-    store = store_for(spark, root)
+    store = _store_for(spark, root)
     parsed = store.overwrite("ccda_parsed", ctx.b.ccda_parsed)
     latest = bronze_ccda.latest_parsed(parsed)
     files = latest.select("file_name").distinct()
@@ -92,8 +92,9 @@ def ccda_batch_load(spark: SparkSession, root: str) -> DataFrame:
 # -- KPI families ------------------------------------------------------------------------------
 
 def readmission_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish silver patients (merged), encounters, the readmission fact and dimension."""
     ctx = Context(spark, root)
-    store = store_for(spark, root)
+    store = _store_for(spark, root)
     sp = store.overwrite("silver_patient", silver.silver_patient(ctx.b))
     target = store.read("patient_target") if store.exists("patient_target") else None
     store.overwrite("patient_target", silver.merge_patients(target, sp))
@@ -109,8 +110,9 @@ def _upsert(store: TableStore, name: str, df: DataFrame, keys: list[str]) -> Dat
 
 
 def followup_kpi_refresh(spark: SparkSession, root: str, hours: int = 168) -> DataFrame:
+    """Upsert crosswalks and publish the follow-up tables and monthly rates."""
     ctx = Context(spark, root)
-    store = store_for(spark, root)
+    store = _store_for(spark, root)
     xw = _upsert(store, "map_patient_id", ctx.xwalk, ["mpi_id"])
     _upsert(store, "map_provider_id", silver.provider_crosswalk(ctx.b), ["mpi_provider_id"])
     _upsert(store, "map_facility_id", silver.facility_crosswalk(ctx.b), ["mpi_facility_id"])
@@ -127,8 +129,9 @@ def followup_kpi_refresh(spark: SparkSession, root: str, hours: int = 168) -> Da
 
 
 def ade_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish silver allergies and the adverse drug event tables."""
     ctx = Context(spark, root)
-    store = store_for(spark, root)
+    store = _store_for(spark, root)
     sa = store.write_clustered("silver_allergy", ctx.silver_allergy, ["mpi_id", "event_dt"])
     ev = store.overwrite("ade_events", ade.ade_events(sa))
     store.overwrite("ade_drug_events", ade.ade_drug_events(ev))
@@ -143,8 +146,9 @@ def ade_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def medication_error_kpi_refresh(spark: SparkSession, root: str, hours: int = 48) -> DataFrame:
+    """Publish the error fact, encounter links and monthly rates."""
     ctx = Context(spark, root)
-    store = store_for(spark, root)
+    store = _store_for(spark, root)
     rules = store.overwrite("lkp_drug_contraindication", med_errors.contraindication_rules(ctx.landing.drug_rules))
     dac = med_errors.drug_allergy_conflicts(ctx.meds, ctx.silver_allergy)
     canc = med_errors.cancelled_orders(ctx.b, ctx.xwalk)
@@ -162,8 +166,9 @@ def medication_error_kpi_refresh(spark: SparkSession, root: str, hours: int = 48
 
 
 def immunization_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish silver doses, dimensions and coverage tables."""
     ctx = Context(spark, root)
-    store = store_for(spark, root)
+    store = _store_for(spark, root)
     imm = store.overwrite("immunization_union", ctx.immunizations)
     vac = store.overwrite("dim_vaccine", immunization.dim_vaccine(imm))
     store.overwrite("dim_date", immunization.dim_date(imm))
@@ -195,21 +200,24 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming ------------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = store_for(spark, root).root
+    base = _store_for(spark, root).root
     return f"{base}/stream/{name}/data", f"{base}/stream/{name}/checkpoint"
 
 
 def hl7_file_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream newly landed HL7 lines into bronze; resumable from its checkpoint."""
     target, ckpt = _stream_dirs(spark, root, "hl7_raw")
     return streaming.stream_hl7_files(spark, f"{root.rstrip('/')}/hl7_lines.parquet", target, ckpt)
 
 
 def ccda_file_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream newly landed C-CDA deliveries into bronze unchanged."""
     target, ckpt = _stream_dirs(spark, root, "ccda_bronze")
     return streaming.stream_ccda_files(spark, f"{root.rstrip('/')}/ccda_docs.parquet", target, ckpt)
 
 
 def ccda_silver_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Parse newly landed C-CDA deliveries into the domain tables and manifest."""
     target, ckpt = _stream_dirs(spark, root, "ccda_parsed")
     return streaming.stream_ccda_silver(spark, f"{root.rstrip('/')}/ccda_docs.parquet", target, ckpt)["manifest"]
 
