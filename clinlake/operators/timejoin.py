@@ -32,14 +32,19 @@ def next_within_days(probes: DataFrame, cands: DataFrame, key: str, probe_ts: st
     """For each probe row, the earliest candidate time in (probe_ts, probe_ts + days], overall
     and per class value; adds ``next_any`` and ``next_<class>`` (lower-cased) columns.
 
-    Buckets are ``days`` wide, so candidates lie in the probe's bucket or the next one.
-    Same bucket: a running minimum over (key, bucket) ordered by time descending,
-    with candidates at the probe instant sorted after the probe. Next bucket: a
-    per-(key, bucket) minimum joined on bucket + 1.
+    Work is cut by calendar day, so a key's rows spread over all its days. For a probe on
+    day d the window holds: later candidates of day d (a running minimum over
+    (key, day) ordered by time descending, candidates at the probe instant sorted after
+    it); all of days d+1 .. d+days-1 (a range frame over per-(key, day) minima, one row
+    per key and day); and the part of day d+days up to the limit (that day's minimum,
+    kept when within the limit).
     """
+    if days < 1:
+        raise ValueError("days must be at least 1")
     names = [c.lower() for c in classes]
     row_t = _row_type(probes)
     ts_t = cands.schema[cand_ts].dataType.simpleString()
+    day = lambda c: F.datediff(F.to_date(c), F.lit(EPOCH))
     pe = probes.select(F.col(key).alias("_k"), F.col(probe_ts).alias("_ts"), F.lit(0).alias("_kind"),
                        F.struct(*probes.columns).alias("_row"),
                        *[F.lit(None).cast(ts_t).alias(f"_c_{n}") for n in names])
@@ -47,17 +52,22 @@ def next_within_days(probes: DataFrame, cands: DataFrame, key: str, probe_ts: st
     ce = base.select(F.col(key).alias("_k"), F.col(cand_ts).alias("_ts"), F.lit(1).alias("_kind"),
                      F.lit(None).cast(row_t).alias("_row"),
                      *[F.when(F.col(class_col) == c, F.col(cand_ts)).alias(f"_c_{n}") for c, n in zip(classes, names)])
-    ev = pe.unionByName(ce).withColumn("_b", day_bucket(F.col("_ts"), days))
-    w = (Window.partitionBy("_k", "_b").orderBy(F.col("_ts").desc(), F.col("_kind").asc())
+    ev = pe.unionByName(ce).withColumn("_d", day(F.col("_ts")))
+    w = (Window.partitionBy("_k", "_d").orderBy(F.col("_ts").desc(), F.col("_kind").asc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same = (ev.select("_k", "_b", "_ts", "_kind", "_row", *[F.min(f"_c_{n}").over(w).alias(f"_s_{n}") for n in names])
+    same = (ev.select("_k", "_d", "_ts", "_kind", "_row", *[F.min(f"_c_{n}").over(w).alias(f"_s_{n}") for n in names])
             .filter(F.col("_kind") == 0))
-    nxt = (ce.withColumn("_b", day_bucket(F.col("_ts"), days) - 1)
-           .groupBy("_k", "_b").agg(*[F.min(f"_c_{n}").alias(f"_n_{n}") for n in names]))
-    j = same.join(nxt, ["_k", "_b"], "left")
+    per_day = ev.groupBy("_k", "_d").agg(*[F.min(f"_c_{n}").alias(f"_m_{n}") for n in names])
+    if days > 1:
+        mid_w = Window.partitionBy("_k").orderBy("_d").rangeBetween(1, days - 1)
+        mid = per_day.select("_k", "_d", *[F.min(f"_m_{n}").over(mid_w).alias(f"_i_{n}") for n in names])
+    else:
+        mid = per_day.select("_k", "_d", *[F.lit(None).cast(ts_t).alias(f"_i_{n}") for n in names])
+    last = per_day.select("_k", (F.col("_d") - days).alias("_d"), *[F.col(f"_m_{n}").alias(f"_l_{n}") for n in names])
+    j = same.join(mid, ["_k", "_d"], "left").join(last, ["_k", "_d"], "left")
     limit = F.col("_ts") + F.make_interval(days=F.lit(days))
-    picked = [F.coalesce(F.col(f"_s_{n}"), F.when(F.col(f"_n_{n}") <= limit, F.col(f"_n_{n}"))).alias(f"next_{n}")
-              for n in names]
+    picked = [F.coalesce(F.col(f"_s_{n}"), F.col(f"_i_{n}"),
+                         F.when(F.col(f"_l_{n}") <= limit, F.col(f"_l_{n}"))).alias(f"next_{n}") for n in names]
     out = j.select("_row.*", *picked)
     return out.withColumn("next_any", F.least(*[F.col(f"next_{n}") for n in names]))
 

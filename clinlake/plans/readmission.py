@@ -1,8 +1,8 @@
 """Gold: 30-day readmission fact and its patient dimension.
 
 Index stays are known-class discharges; the next admission per class is found by
-:func:`clinlake.operators.timejoin.next_within_days` (bucketed as-of, no
-patient-wide window, no pair explosion).
+:func:`clinlake.operators.timejoin.next_within_days` (work cut by patient and calendar
+day, no patient-wide window, no pair explosion).
 """
 
 from __future__ import annotations

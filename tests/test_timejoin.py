@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+import pytest
+
 from clinlake.operators.timejoin import band_pairs_hours, first_at_or_after, interval_join_left, next_within_days
 
 T0 = dt.datetime(2020, 1, 1)
@@ -12,21 +14,22 @@ def rand_ts(rnd, days=200):
     return T0 + dt.timedelta(minutes=rnd.randrange(days * 24 * 60))
 
 
-def test_next_within_days(spark):
-    rnd = random.Random(1)
+@pytest.mark.parametrize("days", [1, 2, 30])
+def test_next_within_days(spark, days):
+    rnd = random.Random(days)
     keys = ["hot"] * 6 + ["a", "b"]
     probes = [(rnd.choice(keys), rand_ts(rnd)) for _ in range(120)]
     cands = [(rnd.choice(keys), rand_ts(rnd), rnd.choice(["X", "Y"])) for _ in range(200)]
     # Boundary candidates: at the probe instant, at exactly 30 days, one second later.
     k, t = probes[0]
-    cands += [(k, t, "X"), (k, t + dt.timedelta(days=30), "Y"), (k, t + dt.timedelta(days=30, seconds=1), "X")]
+    cands += [(k, t, "X"), (k, t + dt.timedelta(days=days), "Y"), (k, t + dt.timedelta(days=days, seconds=1), "X")]
     pdf = spark.createDataFrame(probes, "k string, t timestamp_ntz")
     cdf = spark.createDataFrame(cands, "k string, a timestamp_ntz, c string")
     got = {(r.k, r.t): (r.next_x, r.next_y, r.next_any)
-           for r in next_within_days(pdf, cdf, "k", "t", "a", ["X", "Y"], "c", 30).collect()}
+           for r in next_within_days(pdf, cdf, "k", "t", "a", ["X", "Y"], "c", days).collect()}
     for k, t in probes:
         def best(cls):
-            xs = [a for kk, a, c in cands if kk == k and (cls is None or c == cls) and t < a <= t + dt.timedelta(days=30)]
+            xs = [a for kk, a, c in cands if kk == k and (cls is None or c == cls) and t < a <= t + dt.timedelta(days=days)]
             return min(xs) if xs else None
         assert got[(k, t)] == (best("X"), best("Y"), best(None))
 
