@@ -73,7 +73,7 @@ def next_within_days(probes: DataFrame, cands: DataFrame, key: str, probe_ts: st
 
 
 def first_at_or_after(probes: DataFrame, events: DataFrame, key: str, probe_ts: str, event_ts: str,
-                      payload: str, bucket_days: int = 31) -> DataFrame:
+                      payload: str, bucket_days: int = 1) -> DataFrame:
     """For each probe row, the event with the same key and the smallest ``event_ts >= probe_ts``
     (ties by ``payload`` ascending); adds ``first_ts`` and ``first_payload``.
 
