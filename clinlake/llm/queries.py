@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clinlake.llm import decontaminate, line_dedup, packing, quality_rules, simhash
-from clinlake.llm.common import documents
+from clinlake.llm import (decontaminate, language_id, line_dedup, packing, quality_model, quality_rules, secret_scan,
+                          simhash, surrogates)
+from clinlake.llm.common import documents, held_out
 
 #: Rank file of the tokenizer that packing counts with, in the folder ``TOKENIZER_DIR``.
 RANKS = "byte_bpe_50k.tiktoken"
@@ -45,3 +48,28 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packing.pack_documents(documents(spark, folder), ranks_path())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by profiles of those that aren't held out."""
+    docs, out = documents(spark, folder), held_out(F.col("doc_id"))
+    found = language_id.identify(docs, language_id.learn_profiles(docs.where(~out)))
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with made-up values in place of personal data, under this job's key."""
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+    return surrogates.replace_personal_data(documents(spark, folder), key.encode()).select("doc_id", "text")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, by a model of those that aren't held out."""
+    labels, out = spark.read.parquet(f"{folder}/labels.parquet"), held_out(F.col("doc_id"))
+    found = quality_model.score_quality(documents(spark, folder), trusted_documents(spark, folder), labels, ~out)
+    return found.select("doc_id", out.alias("held_out"), "score", "predicted")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_scan.scan_secrets(documents(spark, folder))
