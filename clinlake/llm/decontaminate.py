@@ -8,7 +8,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clinlake.llm.common import col
 
@@ -174,6 +173,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_MATCH,
                       coverage: float = LEAST_COVERAGE) -> DataFrame:
-    """``docs`` without the documents of :func:`benchmark_matches`; rows with a null id stay."""
-    hits = benchmark_matches(docs, benchmark, least, coverage).select(F.col("doc_id").alias("hit")).distinct()
-    return docs.join(hits, col(docs, "doc_id") == hits["hit"], "left_anti")
+    """``docs`` without the rows that :func:`benchmark_matches` would find; nothing is shuffled."""
+    at = docs.columns.index("text")
+    for block in _blocks(benchmark):
+        sent = docs.sparkSession.sparkContext.broadcast(block)
+
+        def work(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            seeds = _Seeds(sent.value, least)
+            for batch in batches:
+                yield batch.filter(pa.array([not any(seeds.found(t.as_py(), coverage)) for t in batch.column(at)], pa.bool_()))
+
+        docs = docs.mapInArrow(work, docs.schema)
+    return docs

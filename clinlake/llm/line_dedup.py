@@ -97,7 +97,7 @@ def drop_repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     runs = repeated_runs(docs, least).groupBy("doc_id", "mark").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
     runs = checkpointed(runs)
     text, cut = col(docs, "text"), runs["runs"]
-    joined = docs.join(runs, col(docs, "doc_id").eqNullSafe(runs["doc_id"]) & (F.xxhash64(text) == runs["mark"]), "left")
+    joined = docs.join(runs.hint("merge"), col(docs, "doc_id").eqNullSafe(runs["doc_id"]) & (F.xxhash64(text) == runs["mark"]), "left")
 
     def left(lines: Column) -> Column:
         """The lines from the end of each deleted range to the start of the next."""

@@ -56,11 +56,10 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     counts one more than seen. Without trusted documents all ratios are zero.
     """
     ids = trusted.select(col(trusted, "doc_id").alias("trusted_id")).distinct()
-    rows = docs.select(col(docs, "doc_id").alias("doc_id"), col(docs, "text").alias("text"))
-    rows = _hashed(rows.join(ids, F.col("doc_id") == F.col("trusted_id"), "left"), F.col("trusted_id"))
-    rows = rows.select(F.col("trusted_id").isNotNull().cast("long").alias("good"),
-                       F.explode("words").alias("gram"))
-    rows = rows.select("good", F.col("gram").bitwiseAND(CELLS - 1).alias("cell"))
+    # Cells take two bytes a word in the shuffle, less than the text. The plan is the same for any size.
+    cells = F.transform("words", lambda h: h.bitwiseAND(CELLS - 1).cast("smallint"))
+    rows = _hashed(docs).select("doc_id", cells.alias("cells")).join(ids.hint("merge"), F.col("doc_id") == F.col("trusted_id"), "left")
+    rows = rows.select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode("cells").alias("cell"))
     raw, good = [1] * CELLS, [1] * CELLS
     for cell, n, k in rows.groupBy("cell").agg(F.count(F.lit(1)), F.sum("good")).collect():
         raw[cell] += n
@@ -107,4 +106,4 @@ def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_rules` keeps."""
     good = quality_rules(docs, trusted).where("kept").select(F.col("doc_id").alias("good_id"))
-    return docs.join(good.distinct(), col(docs, "doc_id") == good["good_id"], "left_semi")
+    return docs.join(good.distinct().hint("merge"), col(docs, "doc_id") == good["good_id"], "left_semi")

@@ -201,4 +201,4 @@ def drop_near_copies(docs: DataFrame, width: int = 3, budget: int = 3) -> DataFr
     """
     classes = simhash_classes(docs, width, budget)
     copies = classes.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(copies, col(docs, "doc_id") == copies["copy"], "left_anti")
+    return docs.join(copies.hint("merge"), col(docs, "doc_id") == copies["copy"], "left_anti")

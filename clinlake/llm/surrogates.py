@@ -152,7 +152,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     found = checkpointed(rows.mapInArrow(find, f"doc_id {kind}, mark bigint, kind string, value string").distinct())
     new = found.join(choose_surrogates(found, key), ["kind", "value"])
     new = checkpointed(new.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("kind", "value", "new")).alias("new")))
-    joined = docs.join(new, col(docs, "doc_id").eqNullSafe(new["doc_id"]) & (F.xxhash64(text) == new["mark"]), "left")
+    joined = docs.join(new.hint("merge"), col(docs, "doc_id").eqNullSafe(new["doc_id"]) & (F.xxhash64(text) == new["mark"]), "left")
 
     @F.pandas_udf("string")
     def replaced(texts: pd.Series, new: pd.Series) -> pd.Series:
