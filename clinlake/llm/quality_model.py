@@ -81,7 +81,7 @@ def _descend(good: np.ndarray, web: np.ndarray, prior: float | None) -> np.ndarr
             # It can't be below zero; where the estimate is, undo that instead of following it.
             loss = lambda q: -np.log(np.maximum(1 - q, 1e-12)).mean()
             slope = prior * as_good + web_bad - prior * as_bad if loss(u) >= prior * loss(p) else prior * as_bad - web_bad
-        slope = slope + 1e-4 * w
+        slope = slope + w / min(len(good), len(web))  # few rows allow only small weights
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope * slope
         w = w - RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     return w
