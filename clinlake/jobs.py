@@ -167,7 +167,7 @@ csv_claims_transactions = _csv("claims_transactions")
 
 def hl7_messages(spark, root):
     """HL7 lines with segment type, message control id and the row of their MSH line."""
-    return Bronze(Landing(spark, root)).hl7.messages
+    return Bronze(Landing(spark, root)).hl7.messages.drop("segment_part")
 
 
 def hl7_patient_ids(spark, root):

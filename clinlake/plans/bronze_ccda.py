@@ -33,10 +33,20 @@ PARSED_SCHEMA = StructType([
     StructField("sections", ArrayType(StructType([StructField("position", IntegerType()), StructField("title", S),
                                                   StructField("code", S), StructField("code_system", S)]))),
     StructField("entries", ArrayType(_ENTRY)),
+    StructField("tables", ArrayType(StructType([StructField("domain", S), StructField("lines", ArrayType(ArrayType(S)))]))),
     StructField("demographics", StructType([StructField(n, S) for n in _DEMO_FIELDS])),
 ])
 DELIVERY = ["file_name", "load_ts"]
 DOMAINS = ccda_xml.DOMAINS
+# Headers that name a column of a narrative table; the first one found counts.
+TABLE_HEADERS = {
+    "start_raw": ["start", "start date", "start time"],
+    "stop_raw": ["stop", "stop date", "stop time", "end"],
+    "description": ["description", "substance", "allergen", "plan", "care plan", "activity", "item", "topic"],
+    "code": ["code", "code / system", "code system"],
+    "value": ["value", "result", "answer"],
+    "unit": ["unit"],
+}
 
 
 def _register_parser_by_value() -> None:
@@ -57,15 +67,10 @@ def ccda_parse(docs: DataFrame) -> DataFrame:
     from pyspark.sql.pandas.types import to_arrow_schema
 
     _register_parser_by_value()
-    spark = docs.sparkSession
     src = ccda_input(docs).select(
         "file_name", F.col("load_ts").cast("timestamp_ntz").alias("load_ts"),
         F.md5(F.substring(F.encode(F.coalesce(F.col("doc"), F.lit("")), "UTF-8"), 1, 1024)).alias("head_md5"),
         "doc")
-    parallelism = spark.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < parallelism:
-        # A small landing table is one file split; spread the parsing over the cores.
-        src = src.repartition(parallelism)
     return src.mapInArrow(ccda_xml.arrow_parser(to_arrow_schema(PARSED_SCHEMA)), PARSED_SCHEMA)
 
 
@@ -106,13 +111,37 @@ def ccda_sections(parsed: DataFrame) -> DataFrame:
             .select(*DELIVERY, F.col("position").alias("section_position"), "title", "code", "code_system"))
 
 
+def table_entries(domain: str) -> Column:
+    """Entry records from the body rows of a delivery's narrative tables for ``domain``."""
+
+    def record(header: Column, cells: Column) -> Column:
+        def cell(name: str) -> Column:
+            places = [F.nullif(F.array_position(header, h), F.lit(0)) for h in TABLE_HEADERS[name]]
+            return F.coalesce(F.get(cells, F.coalesce(*places).cast("int") - 1), F.lit(""))
+
+        # A code may follow the address of its code system in one cell.
+        code = F.trim(cell("code"))
+        system = F.regexp_extract(code, r"^(http\S*)\s(?:.*\s)?(\S+)$", 1)
+        bare = F.when(system == "", code).otherwise(F.regexp_extract(code, r"(\S+)$", 1))
+        values = {"domain": F.lit(domain), "origin": F.lit("table"), "row_number": F.lit(None).cast("int"),
+                  "code_system": system, "code": bare}
+        return F.struct(*(values.get(n, cell(n) if n in TABLE_HEADERS else None).alias(n) for n in _ENTRY.names))
+
+    def rows(table: Column) -> Column:
+        header = F.transform(F.get(table["lines"], 0), lambda h: F.lower(F.trim(h)))
+        return F.transform(F.slice(table["lines"], 2, F.greatest(F.size(table["lines"]), F.lit(1))), lambda cells: record(header, cells))
+
+    found = F.flatten(F.transform(F.filter("tables", lambda t: t["domain"] == domain), rows))
+    return F.transform(found, lambda e, i: e.withField("row_number", i + 1))
+
+
 def domain_entries(domain: str) -> Column:
     """The entry records a delivery contributes to ``domain``, after the narrative fallbacks."""
     mine = F.filter(F.col("entries"), lambda e: e["domain"] == domain)
     structured = F.filter(mine, lambda e: e["origin"] == "entry")
     if domain not in ccda_xml.NARRATIVE_DOMAINS:
         return structured
-    table = F.filter(mine, lambda e: e["origin"] == "table")
+    table = table_entries(domain)
     chosen = F.when(F.size(structured) > 0, structured)
     if domain == "allergies":
         return chosen.otherwise(table)
@@ -160,7 +189,7 @@ def domain_table(parsed: DataFrame, domain: str) -> DataFrame:
 
 def ccda_narrative_rows(parsed: DataFrame) -> DataFrame:
     """First narrative table of every allergy, plan and social section, one row per body row."""
-    rows = F.filter(F.col("entries"), lambda e: e["origin"] == "table")
+    rows = F.concat(*(table_entries(d) for d in ccda_xml.NARRATIVE_DOMAINS))
     return (parsed_only(parsed).select(*DELIVERY, F.inline(rows))
             .select(*DELIVERY, "domain", "row_number", "start_raw", "stop_raw", "description", "code_system",
                     "code", "value", "unit"))
@@ -192,16 +221,3 @@ def ccda_demographics(parsed: DataFrame) -> DataFrame:
 def latest_parsed(parsed: DataFrame) -> DataFrame:
     """Per file, its latest parsed delivery (later rejected deliveries do not replace it)."""
     return pick_one(parsed_only(parsed), ["file_name"], [F.col("load_ts")], largest=True)
-
-
-def ccda_medications(parsed): return domain_table(parsed, "medications")
-def ccda_results(parsed): return domain_table(parsed, "results")
-def ccda_vitals(parsed): return domain_table(parsed, "vitals")
-def ccda_functional_status(parsed): return domain_table(parsed, "functional_status")
-def ccda_problems(parsed): return domain_table(parsed, "problems")
-def ccda_procedures(parsed): return domain_table(parsed, "procedures")
-def ccda_encounters(parsed): return domain_table(parsed, "encounters")
-def ccda_immunizations(parsed): return domain_table(parsed, "immunizations")
-def ccda_allergies(parsed): return domain_table(parsed, "allergies")
-def ccda_plan_of_care(parsed): return domain_table(parsed, "plan_of_care")
-def ccda_social_history(parsed): return domain_table(parsed, "social_history")

@@ -69,12 +69,26 @@ FROM ranked WHERE pick = 1
 """
 
 
+SEGMENTS = ("MSH", "PID", "EVN", "AL1", "PV1", "IN1", "GT1", "DG1", "ORC", "OBR", "OBX", "NTE")
+
+
 def hl7_input(lines: DataFrame) -> DataFrame:
     """Only ``.hl7`` and ``.txt`` files are HL7 input (``.ack`` files are not)."""
     name = F.col("filename")
     return lines.filter(name.endswith(".hl7") | name.endswith(".txt"))
 
 
+def segment_part(segment_type: Column) -> Column:
+    """The partition that holds a line: one per known segment, one for anything else a file may hold."""
+    return F.when(segment_type.isin(*SEGMENTS), segment_type).otherwise("other")
+
+
+def of_segment(msgs: DataFrame, seg: str) -> DataFrame:
+    """The lines of one segment; reads only its partition where ``msgs`` is partitioned."""
+    rows = msgs.filter(F.col("segment_type") == seg)
+    return rows.filter(F.col("segment_part") == seg) if "segment_part" in msgs.columns else rows
+
+
 def hl7_messages(lines: DataFrame, keep_load_ts: bool = False) -> DataFrame:
     """Every input line with its segment type, message control id and the row of its MSH."""
     line = strip_one_cr(F.col("line"))
@@ -102,7 +116,7 @@ def _id_order(left: Column, right: Column) -> Column:
 
 def hl7_patient_ids(msgs: DataFrame) -> DataFrame:
     """One best patient identifier per message, from the message's first PID line."""
-    first_pid = (msgs.filter((F.col("segment_type") == "PID") & F.col("msh_row_number").isNotNull())
+    first_pid = (of_segment(msgs, "PID").filter(F.col("msh_row_number").isNotNull())
                  .groupBy(*MSG_KEY)
                  .agg(F.min(F.struct("file_row_number", "line", "message_id")).alias("_p")))
     pid3 = F.split_part(F.col("_p.line"), F.lit("|"), F.lit(4))
@@ -119,7 +133,7 @@ def hl7_patient_ids(msgs: DataFrame) -> DataFrame:
 
 
 def _segment(msgs: DataFrame, seg: str) -> DataFrame:
-    return (msgs.filter(F.col("segment_type") == seg)
+    return (of_segment(msgs, seg)
             .select(*LINEAGE, "msh_row_number", split_line(F.col("line")).alias("_f")))
 
 
@@ -197,7 +211,7 @@ def hl7_pv1(msgs: DataFrame, patients: DataFrame) -> DataFrame:
         _f(18).alias("patient_type"), visit.alias("visit_number_raw"),
         _f(44).alias("admit_dt_raw"), _f(45).alias("discharge_dt_raw"),
         comp(loc, 1).alias("loc_point_of_care"), room_raw.alias("loc_room_raw"), room.alias("loc_room"),
-        F.when(room.rlike(r"^[+-]?\d{1,18}$"), room.try_cast("bigint")).alias("loc_room_numeric"),
+        room.try_cast("bigint").alias("loc_room_numeric"),
         comp(loc, 4).alias("loc_facility"), comp(loc, 7).alias("loc_building"),
         comp(loc, 8).alias("loc_floor"), comp(loc, 9).alias("loc_description"),
         comp(prior, 1).alias("prior_point_of_care"), comp(prior, 2).alias("prior_room"),

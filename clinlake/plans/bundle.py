@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clinlake.plans import bronze_ccda, bronze_csv
-from clinlake.plans.bronze_hl7 import HL7Bronze
+from clinlake.plans.bronze_hl7 import HL7Bronze, segment_part
 from clinlake.session import run_dir
 from clinlake.sources.landing import Landing
 
@@ -17,7 +18,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Used for intermediates that many branches of one plan read (parsed documents,
     lines with message ids): they are computed once, survive executor loss, and later
-    scans prune columns and push filters down. With ``partition_by`` (the segment type
+    scans prune columns and push filters down. With ``partition_by`` (the segment part
     of HL7 lines) each reader touches only its own partition.
     """
     path = run_dir(df.sparkSession, "materialized")
@@ -45,7 +46,7 @@ class Bronze:
     @cached_property
     def hl7(self) -> HL7Bronze:
         h = HL7Bronze(self.landing.hl7_lines)
-        h.messages = materialize(h.messages, partition_by="segment_type")
+        h.messages = materialize(h.messages.withColumn("segment_part", segment_part(F.col("segment_type"))), partition_by="segment_part")
         h.patient_ids = HL7Bronze.patient_ids_of(h.messages)
         return h
 

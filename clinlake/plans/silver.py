@@ -121,9 +121,14 @@ def patient_crosswalk(b: Bronze) -> DataFrame:
 
 def resolve_master_id(df: DataFrame, xwalk: DataFrame, id_col: str, source: str,
                       fallback_prefix: str | None, out: str = "mpi_id") -> DataFrame:
-    """Add ``out``: the master id of the row's source id, else the per-source fallback."""
+    """Add ``out``: the master id of the row's source id, else the per-source fallback.
+
+    One id may be on file under several names, and so under several master ids; the smallest
+    stands for all, so rows never multiply.
+    """
     xcol = {"HL7": "hl7_patient_id", "CSV": "csv_patient_id", "CCDA": "ccda_patient_id"}[source]
     m = xwalk.select(F.col(xcol).alias("_xid"), F.col("mpi_id").alias("_mpi")).filter(F.col("_xid").isNotNull())
+    m = m.groupBy("_xid").agg(F.min("_mpi").alias("_mpi"))
     joined = df.join(m, df[id_col] == m["_xid"], "left")
     return joined.withColumn(out, source_fallback_id(F.col("_mpi"), F.col(id_col), fallback_prefix)).drop(
         "_xid", "_mpi")

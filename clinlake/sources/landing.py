@@ -99,9 +99,14 @@ def read_csv(spark: SparkSession, path: str, schema, keep_rejects: bool = True)
 
 
 def split_rejects(df: DataFrame, corrupt_col: str = "_corrupt_record") -> tuple[DataFrame, DataFrame]:
-    """Split a permissive load into (good rows, rejected rows)."""
+    """Split a permissive load into (good rows, rejected rows).
+
+    Spark refuses to read the corrupt-record column alone, so rejects also look at a data column.
+    """
     good = df.filter(F.col(corrupt_col).isNull()).drop(corrupt_col)
-    bad = df.filter(F.col(corrupt_col).isNotNull()).select(corrupt_col)
+    data = next(c for c in df.columns if c != corrupt_col)
+    bad = df.filter(F.length(F.concat_ws("", corrupt_col, F.when(F.col(corrupt_col).isNotNull(), F.col(data).cast("string")))) > 0)
+    bad = bad.filter(F.col(corrupt_col).isNotNull()).select(corrupt_col)
     return good, bad
 
 
@@ -146,8 +151,10 @@ def read_hl7_files(spark: SparkSession, path: str) -> DataFrame:
     ``load_ts`` is the file's modification time as UTC wall time.
     """
     lines = read_raw_lines(spark, path, "*.{hl7,txt}")
-    files = list_landing_files(spark, path, "*.{hl7,txt}").select(
-        F.col("path").alias("src_filename"), F.col("modificationTime").cast("timestamp_ntz").alias("load_ts"))
+    # Both sides name files by their metadata path, which is written the same way in either reader.
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{hl7,txt}")
+             .load(path).select(F.col("_metadata.file_path").alias("src_filename"),
+                                F.col("modificationTime").cast("timestamp_ntz").alias("load_ts")))
     return (lines.join(files, "src_filename", "left")
             .select(F.col("src_filename").alias("filename"), F.col("src_row_number").alias("file_row_number"),
                     F.col("raw_line").alias("line"), "load_ts"))

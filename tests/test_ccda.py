@@ -65,3 +65,14 @@ def test_patient_id_falls_back_to_hash(spark):
     import hashlib
     ident = bronze_ccda.ccda_identifiers(bronze_ccda.ccda_parse(docs)).collect()[0]
     assert ident.patient_id == hashlib.md5(d.encode()[:1024]).hexdigest() and ident.patient_id_count == 1
+
+
+def test_table_without_head_takes_its_first_row(spark):
+    table = ('<title>Allergies</title><text><table><tr><th>Allergen</th><th>Code</th><th>Start</th></tr>'
+             '<tr><td>Latex</td><td>111</td><td>20210102</td></tr><tr><th>Egg</th><td>http://x/sct 222</td></tr></table></text>')
+    body_only = '<title>Social</title><text><table><tbody><tr><td>a</td></tr></tbody></table></text>'
+    docs = spark.createDataFrame([("a.xml", doc([table, body_only]), dt.datetime(2024, 1, 1))],
+                                 "file_name string, doc string, load_ts timestamp_ntz")
+    rows = bronze_ccda.ccda_narrative_rows(bronze_ccda.ccda_parse(docs)).orderBy("row_number").collect()
+    assert [(r.row_number, r.description, r.code_system, r.code, r.start_raw, r.unit) for r in rows] == [
+        (1, "Latex", "", "111", "20210102", ""), (2, "Egg", "http://x/sct", "222", "", "")]
