@@ -1,9 +1,10 @@
 """Runnable jobs: each takes a session and the folder of landed tables and returns
-its result as a DataFrame (lazy unless the job publishes tables).
+its result as a DataFrame.
 
 The folder holds ``hl7_lines``, ``csv_lines``, ``ccda_docs``, ``allergen_codes`` and
-``drug_rules`` as Parquet. Jobs that publish tables write them under the session's
-shared folder (``spark.checkpoint.dir``), see :mod:`clinlake.plans.refresh`.
+``drug_rules`` as Parquet. Silver tables that several steps of a job read are written
+once under the session's shared folder (``spark.checkpoint.dir``) and read back from there; tables that
+others read are published in the landing's :class:`~clinlake.sources.sinks.TableStore`.
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clinlake.plans import ade, bronze_ccda, bronze_csv, followup, immunization, med_errors, quality, readmission, silver
-from clinlake.plans.bundle import Bronze
+from clinlake.plans.bundle import Bronze, materialize
 from clinlake.sources.landing import Landing
+from clinlake.sources.sinks import TableStore, landing_store
 
 # Report dates used when none is given: the end of the landed clinical window.
 FOLLOWUP_AS_OF = "2025-06-30 00:00:00"
@@ -23,19 +26,32 @@ ERRORS_AS_OF = "2025-07-01 00:00:00"
 
 
 class Context:
-    """One landing with its bronze, silver and gold DataFrames, built lazily and shared."""
+    """One landing with its bronze, silver and gold DataFrames, built when first used and shared.
+
+    Silver tables are written once, so that raw text is parsed once per job however many
+    steps read them.
+    """
 
     def __init__(self, spark: SparkSession, root: str, landing: Landing | None = None):
         self.landing = landing or Landing(spark, root)
         self.b = Bronze(self.landing)
+        self.spark, self.root = spark, root
+
+    @cached_property
+    def store(self) -> TableStore:
+        return landing_store(self.spark, self.root)
 
     @cached_property
     def xwalk(self) -> DataFrame:
-        return silver.patient_crosswalk(self.b)
+        return materialize(silver.patient_crosswalk(self.b))
 
     @cached_property
     def silver_allergy(self) -> DataFrame:
-        return silver.silver_allergy(self.b, self.xwalk)
+        return materialize(silver.silver_allergy(self.b, self.xwalk))
+
+    @cached_property
+    def silver_encounters(self) -> DataFrame:
+        return materialize(silver.silver_encounters(self.b))
 
     @cached_property
     def ade_events(self) -> DataFrame:
@@ -47,7 +63,7 @@ class Context:
 
     @cached_property
     def encounter_union(self) -> DataFrame:
-        return silver.encounter_union(self.b, self.xwalk)
+        return materialize(silver.encounter_union(self.b, self.xwalk))
 
     @cached_property
     def notifications(self) -> DataFrame:
@@ -58,19 +74,21 @@ class Context:
         return followup.post_discharge_contacts(self.b, self.xwalk)
 
     def followup_flags(self, hours: int = 168) -> DataFrame:
-        fc = followup.first_contact(self.notifications, self.contacts)
-        return followup.followup_flags(fc, followup.readmit_pairs(self.encounter_union, hours), hours)
+        return followup.followup_flags(followup.first_contact(self.notifications, self.contacts), self.encounter_union, hours)
 
     @cached_property
     def meds(self) -> DataFrame:
-        return med_errors.medications_unified(self.b, self.xwalk)
+        return materialize(med_errors.medications_unified(self.b, self.xwalk))
+
+    @cached_property
+    def diagnoses(self) -> DataFrame:
+        return med_errors.diagnoses_unified(self.b, self.xwalk)
 
     @cached_property
     def errors(self) -> DataFrame:
         dac = med_errors.drug_allergy_conflicts(self.meds, self.silver_allergy)
         canc = med_errors.cancelled_orders(self.b, self.xwalk)
-        contra = med_errors.contraindications(self.meds, self.landing.drug_rules,
-                                              med_errors.diagnoses_unified(self.b, self.xwalk))
+        contra = med_errors.contraindications(self.meds, self.landing.drug_rules, self.diagnoses)
         return med_errors.medical_errors(dac, canc, contra)
 
     @cached_property
@@ -85,11 +103,12 @@ class Context:
         return med_errors.errors_with_encounter(self.errors_dedup, self.encounters_unified, hours)
 
     def errors_monthly(self, hours: int = 48) -> DataFrame:
-        return med_errors.errors_monthly(med_errors.errors_enriched(self.errors_linked(hours)))
+        """Linked errors per month, over the published table of enriched errors."""
+        return med_errors.errors_monthly(self.store.overwrite("errors_enriched", med_errors.errors_enriched(self.errors_linked(hours))))
 
     @cached_property
     def immunizations(self) -> DataFrame:
-        return silver.immunization_union(self.b)
+        return materialize(silver.immunization_union(self.b))
 
     @cached_property
     def enriched_doses(self) -> DataFrame:
@@ -100,6 +119,17 @@ class Context:
         e = self.enriched_doses
         return immunization.immunization_coverage(immunization.coverage_month(e), immunization.coverage_to_date(e))
 
+    def publish_map(self, name: str, links: DataFrame, key: str) -> DataFrame:
+        """Merge a crosswalk into its published map; returns the crosswalk of this landing alone."""
+        self.store.upsert(name, links, [key])
+        return links
+
+    def publish_patients(self) -> DataFrame:
+        """Silver patients, published with the time of writing."""
+        now = F.current_timestamp().cast("timestamp_ntz")
+        rows = silver.silver_patient(self.b).withColumn("created_at", now).withColumn("updated_at", now)
+        return self.store.overwrite("silver_patient", rows).drop("created_at", "updated_at")
+
 
 # -- landing ----------------------------------------------------------------------------
 
@@ -117,7 +147,6 @@ SELECT file_name, 'ccda', count(*)::BIGINT, count(DISTINCT load_ts)::BIGINT, max
 
 def landing_file_list(spark: SparkSession, root: str) -> DataFrame:
     """Every landed file of the three feeds with its row count and delivery times."""
-    from pyspark.sql import functions as F
     L = Landing(spark, root)
     hl7 = L.hl7_lines.groupBy(F.col("filename").alias("file_name")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("load_ts").alias("deliveries"),
@@ -252,22 +281,26 @@ ccda_social_history = _ccda("social_history")
 
 def patient_crosswalk(spark, root):
     """Master patient index linking CSV, HL7 and C-CDA patient ids."""
-    return Context(spark, root).xwalk
+    c = Context(spark, root)
+    return c.publish_map("map_patient_id", c.xwalk, "mpi_id")
 
 
 def provider_crosswalk(spark, root):
     """Master provider ids linking HL7 doctors and CSV providers on name and organization."""
-    return silver.provider_crosswalk(Context(spark, root).b)
+    c = Context(spark, root)
+    return c.publish_map("map_provider_id", materialize(silver.provider_crosswalk(c.b)), "mpi_provider_id")
 
 
 def facility_crosswalk(spark, root):
     """Master facility ids linking HL7 facilities and CSV organizations on name."""
-    return silver.facility_crosswalk(Context(spark, root).b)
+    c = Context(spark, root)
+    return c.publish_map("map_facility_id", materialize(silver.facility_crosswalk(c.b)), "mpi_facility_id")
 
 
 def payer_crosswalk(spark, root):
     """Master payer ids linking HL7 insurance plans and CSV payers on name."""
-    return silver.payer_crosswalk(Context(spark, root).b)
+    c = Context(spark, root)
+    return c.publish_map("map_payer_id", materialize(silver.payer_crosswalk(c.b)), "mpi_payer_id")
 
 
 def patient_dim(spark, root):
@@ -278,18 +311,19 @@ def patient_dim(spark, root):
 
 def silver_patient(spark, root):
     """Patients of all three feeds in one silver layout; repeats stay."""
-    return silver.silver_patient(Context(spark, root).b)
+    return Context(spark, root).publish_patients()
 
 
 def merge_patients(spark, root):
-    """Merged patient target after one merge of silver patients into an empty target."""
-    out = silver.merge_patients(None, silver.silver_patient(Context(spark, root).b))
-    return out.select(*silver.SILVER_PATIENT_COLUMNS)
+    """One row per patient, merged into the published target; real values win over placeholders."""
+    c = Context(spark, root)
+    rows = silver.reduce_patients(silver.silver_patient(c.b))
+    return c.store.upsert("patient_target", rows, ["patient_id"], "coalesce").select(*silver.SILVER_PATIENT_COLUMNS)
 
 
 def silver_encounters(spark, root):
     """Wall-clock encounters of all three feeds with upper-cased class."""
-    return silver.silver_encounters(Context(spark, root).b)
+    return Context(spark, root).silver_encounters
 
 
 def encounter_union(spark, root):
@@ -298,8 +332,9 @@ def encounter_union(spark, root):
 
 
 def silver_allergy(spark, root):
-    """Normalized allergies of all feeds, one row per patient, code, time and source."""
-    return Context(spark, root).silver_allergy
+    """Normalized allergies of all feeds, one row per patient, code, time and source, stored in this order."""
+    c = Context(spark, root)
+    return c.store.write_clustered("silver_allergy", silver.silver_allergy(c.b, c.xwalk), ["mpi_id", "event_dt"])
 
 
 def allergen_code_normalization(spark, root):
@@ -309,8 +344,17 @@ def allergen_code_normalization(spark, root):
 
 
 def allergen_star(spark, root):
-    """Allergy facts carrying a content-hash allergen key."""
-    return silver.allergen_star(Context(spark, root).silver_allergy)[1]
+    """Allergy facts with the key of their allergen; facts and allergen dimension are published."""
+    c = Context(spark, root)
+    facts = c.store.overwrite("fact_allergy", silver.allergy_facts(c.silver_allergy))
+    c.store.overwrite("dim_allergen", silver.allergen_dimension(facts, c.landing.allergen_codes))
+    return facts
+
+
+def allergen_dimension(spark, root):
+    """The allergens that the allergy facts refer to, with standard codes from the lookup."""
+    c = Context(spark, root)
+    return c.store.overwrite("dim_allergen", silver.allergen_dimension(silver.allergy_facts(c.silver_allergy), c.landing.allergen_codes))
 
 
 def immunization_union(spark, root):
@@ -322,19 +366,20 @@ def immunization_union(spark, root):
 
 def next_admissions(spark, root, days: int = 30):
     """Each known-class discharge's earliest later admission within a window, per class."""
-    n = readmission.next_admissions(silver.silver_encounters(Context(spark, root).b), days)
+    n = readmission.next_admissions(Context(spark, root).silver_encounters, days)
     return n.drop("origin_class")
 
 
 def fact_readmission(spark, root, days: int = 30):
     """30-day readmission flags per index discharge, overall, by class and by class pair."""
-    return readmission.fact_readmission(silver.silver_encounters(Context(spark, root).b), days)
+    c = Context(spark, root)
+    return c.store.overwrite("fact_readmission", readmission.fact_readmission(c.silver_encounters, days))
 
 
 def dim_patient_readmission(spark, root):
     """Patients of the readmission fact with name, gender and birth date parts."""
     c = Context(spark, root)
-    fact = readmission.fact_readmission(silver.silver_encounters(c.b))
+    fact = readmission.fact_readmission(c.silver_encounters)
     return readmission.dim_patient_readmission(silver.silver_patient(c.b), fact)
 
 
@@ -380,8 +425,14 @@ def followup_recent(spark, root, as_of: str = FOLLOWUP_AS_OF, days: int = 30):
 # -- adverse drug events ---------------------------------------------------------------------
 
 def ade_events(spark, root):
-    """Dated allergy rows as adverse-event candidates, one per patient, day and agent."""
-    return Context(spark, root).ade_events
+    """Dated allergy rows as adverse-event candidates, one per patient, day and agent.
+
+    Those that a drug may have caused are published on their own.
+    """
+    c = Context(spark, root)
+    events = materialize(c.ade_events)
+    c.store.overwrite("ade_drug_events", ade.ade_drug_events(events))
+    return events
 
 
 def ade_monthly(spark, root):
@@ -454,7 +505,7 @@ def cancelled_orders(spark, root):
 def contraindications(spark, root):
     """Medications a rule says conflict with a diagnosis the patient has."""
     c = Context(spark, root)
-    return med_errors.contraindications(c.meds, c.landing.drug_rules, med_errors.diagnoses_unified(c.b, c.xwalk))
+    return med_errors.contraindications(c.meds, c.landing.drug_rules, c.diagnoses)
 
 
 def medical_errors(spark, root):
@@ -538,8 +589,9 @@ def coverage_to_date(spark, root):
 
 
 def immunization_coverage(spark, root):
-    """Monthly and to-date coverage ratios per group and slice."""
-    return Context(spark, root).coverage
+    """Monthly and to-date coverage ratios per group and slice, published anew by each run."""
+    c = Context(spark, root)
+    return c.store.overwrite("immunization_coverage", c.coverage)
 
 
 # -- data quality ---------------------------------------------------------------------------
@@ -556,7 +608,6 @@ def dq_latest_rows(spark, root, n: int = 20):
 
 def dq_key_uniqueness(spark, root):
     """Rows against distinct keys for the error fact and the ADE events."""
-    from pyspark.sql import functions as F
     c = Context(spark, root)
     return quality.dq_key_uniqueness({
         "medical_errors_dedup": (c.errors_dedup, ["error_id"]),

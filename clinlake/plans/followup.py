@@ -96,9 +96,21 @@ def readmit_pairs(enc: DataFrame, hours: int = 168) -> DataFrame:
         "hours_between")
 
 
-def followup_flags(fc: DataFrame, pairs: DataFrame, hours: int = 168) -> DataFrame:
-    readm = pairs.select("mpi_id", F.col("index_encounter_id").alias("encounter_id")).distinct().withColumn(
-        "_r", F.lit(1))
+def readmitted_encounters(enc: DataFrame, hours: int = 168) -> DataFrame:
+    """``(mpi_id, encounter_id)`` of discharges with a later admission within ``hours``.
+
+    Only the next admission is looked up; if that one is too late, so are all others.
+    """
+    left = enc.select("mpi_id", "encounter_id", "discharge_ts",
+                      (F.col("discharge_ts") + F.expr("INTERVAL '0.000001' SECOND")).alias("_after")).dropna(subset=["mpi_id", "discharge_ts"])
+    nxt = first_at_or_after(left, enc, "mpi_id", "_after", "admit_ts", "encounter_id")
+    near = hour_index(F.col("first_ts")) - hour_index(F.col("discharge_ts")) <= hours
+    return nxt.filter(near).select("mpi_id", "encounter_id").distinct()
+
+
+def followup_flags(fc: DataFrame, enc: DataFrame, hours: int = 168) -> DataFrame:
+    """Whether each notification was followed by a contact, and by an admission, within ``hours``."""
+    readm = readmitted_encounters(enc, hours).withColumn("_r", F.lit(1))
     j = fc.join(readm, ["mpi_id", "encounter_id"], "left")
     return j.select(*NOTIF_KEY, "first_contact_ts", "hours_to_contact",
                     F.when(F.col("hours_to_contact").isNotNull() & (F.col("hours_to_contact") <= hours), 1)

@@ -15,9 +15,6 @@ from clinlake.plans.silver import resolve_master_id
 
 ERROR_COLUMNS = ["error_id", "encounter_key", "patient_key", "incident_datetime", "error_type", "error_rule_code",
                  "severity", "reaction", "ordering_provider_id", "condition_code", "source_system"]
-# Largest rule table that is broadcast to every task; beyond it the rules are joined
-# on the exact-substring key instead.
-RULE_BROADCAST_LIMIT = 100_000
 # Reference SQL (DuckDB) for errors linked to encounters over views ``medical_errors_dedup``
 # and ``encounters_unified``: the plain point-in-padded-interval left join (48 hours).
 ERRORS_WITH_ENCOUNTER_SQL = """
@@ -56,8 +53,6 @@ JOIN drug_rules r ON trim(coalesce(r.drug_text_or_code, '')) <> '' AND contains(
 JOIN diagnoses_unified d ON d.patient_key = m.patient_key AND upper(d.code) = upper(r.contra_dx_code)
 WHERE trim(coalesce(r.contra_dx_code, '')) <> '' AND trim(coalesce(d.code, '')) <> ''
 """
-# Slices per patient when matching medications to the patient's allergens.
-SALTS = 16
 
 
 def _null(t: str = "string") -> Column:
@@ -89,24 +84,23 @@ def diagnoses_unified(b: Bronze, xwalk: DataFrame) -> DataFrame:
         ccda.select("patient_key", "code"))
 
 
-def drug_allergy_conflicts(meds: DataFrame, allergies: DataFrame) -> DataFrame:
-    """Medication-allergy pairs of one patient where the medication text contains the allergen.
+def _mentions(meds: DataFrame, terms: DataFrame) -> DataFrame:
+    """Medications joined with the rows of ``terms`` of the same patient whose ``_term`` is in ``_text``.
 
-    Distinct allergens per patient are matched first (equi-join on patient plus a
-    literal ``contains``), then expanded back to the allergy rows on (patient, allergen).
+    Texts are compared once per patient, distinct text and distinct term. A patient has few of
+    these however many rows there are, and rows then meet on the patient with the text or
+    term, so the rows of one patient spread over many tasks.
     """
+    texts = meds.select("patient_key", "_text").distinct()
+    pairs = texts.join(terms.select("patient_key", "_term").distinct(), "patient_key").filter(F.col("_text").contains(F.col("_term")))
+    return meds.join(pairs, ["patient_key", "_text"]).join(terms, ["patient_key", "_term"])
+
+
+def drug_allergy_conflicts(meds: DataFrame, allergies: DataFrame) -> DataFrame:
+    """Medication-allergy pairs of one patient where the medication text contains the allergen."""
     al = allergies.select(F.col("mpi_id").alias("patient_key"), F.col("standard_display").alias("allergen"),
-                          F.col("reaction_text").alias("reaction"), "severity").filter(
-        blank_to_null(F.col("allergen")).isNotNull())
-    # Medications are spread over SALTS slices per patient and each patient's distinct
-    # allergens are copied to every slice, so one patient's medications never meet in a
-    # single task however many there are.
-    terms = (al.select("patient_key", F.upper(F.col("allergen")).alias("_term")).distinct()
-             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    m = (meds.withColumn("_text", F.upper(F.col("med_code_or_text")))
-         .withColumn("_salt", F.pmod(F.xxhash64("patient_key", "_text", "start_dt"), F.lit(SALTS)).cast("int")))
-    hits = m.join(terms, ["patient_key", "_salt"]).filter(F.col("_text").contains(F.col("_term"))).drop("_salt")
-    j = hits.join(al.withColumn("_term", F.upper(F.col("allergen"))), ["patient_key", "_term"])
+                          F.upper("standard_display").alias("_term"), F.col("reaction_text").alias("reaction"), "severity")
+    j = _mentions(meds.withColumn("_text", F.upper("med_code_or_text")), al.filter(blank_to_null(F.col("allergen")).isNotNull()))
     return j.select(
         md5_of(F.col("patient_key"), F.col("_text"), F.col("allergen"), F.col("reaction"), F.col("severity")).alias(
             "error_id"),
@@ -117,26 +111,30 @@ def drug_allergy_conflicts(meds: DataFrame, allergies: DataFrame) -> DataFrame:
 
 
 def cancelled_orders(b: Bronze, xwalk: DataFrame) -> DataFrame:
-    obr = b.hl7_segment("hl7_obr", keep_key=True).filter(F.upper(F.trim(F.col("result_status"))) == "X")
-    orc = b.hl7_segment("hl7_orc", keep_key=True).select(
-        F.col("filename").alias("_of"), F.col("msh_row_number").alias("_om"), F.col("file_row_number").alias("_or"),
-        F.col("placer_order_number").alias("_placer"), "ordering_provider_id", "transaction_dt_tz")
-    # Prefer the ORC of the same message, else any ORC with the placer number.
-    o = obr.select("filename", "file_row_number", "msh_row_number", "placer_order_number", "patient_id",
-                   "observation_dt_tz")
-    same = (F.col("_of") == F.col("filename")) & (F.col("_om") == F.col("msh_row_number"))
-    # A blank placer number only links an ORC of the same message, never every blank one.
-    j = o.join(orc, (o["placer_order_number"] == orc["_placer"]) & ((F.col("_placer") != "") | same), "left")
-    order = [F.when(same, 0).otherwise(1), *nulls_last(F.col("_of")), *nulls_last(F.col("_or"))]
-    best = pick_one(j, ["filename", "file_row_number"], order)
-    linked = resolve_master_id(best, xwalk, "patient_id", "HL7", "MPI-HL7-", out="patient_key")
+    """Cancelled orders with the ordering provider of their order line.
+
+    That is the line with the same placer number in the same message, else the first one
+    anywhere. Order lines are reduced to one per number before the join, so a number that
+    many orders share never pairs them all. A blank number links within its message only.
+    """
+    obr = b.hl7_segment("hl7_obr", keep_key=True).filter(F.upper(F.trim(F.col("result_status"))) == "X").select(
+        "filename", "msh_row_number", "placer_order_number", "patient_id", "observation_dt_tz")
+    orc = b.hl7_segment("hl7_orc", keep_key=True)
+    line = F.struct("ordering_provider_id", "transaction_dt_tz")
+    same = orc.groupBy("filename", "msh_row_number", "placer_order_number").agg(
+        F.min_by(line, "file_row_number").alias("_same"))
+    first = orc.filter(F.col("placer_order_number") != "").groupBy("placer_order_number").agg(
+        F.min_by(line, F.struct("filename", "file_row_number")).alias("_first"))
+    j = obr.join(same, ["filename", "msh_row_number", "placer_order_number"], "left").join(first, "placer_order_number", "left")
+    j = j.withColumn("_order", F.coalesce("_same", "_first"))
+    linked = resolve_master_id(j, xwalk, "patient_id", "HL7", "MPI-HL7-", out="patient_key")
     return linked.select(
         F.md5(F.concat(F.coalesce(F.col("placer_order_number"), F.lit("")), F.lit("CANCELLED"))).alias("error_id"),
         _null().alias("encounter_key"), "patient_key",
-        utc_wall(F.coalesce(F.col("observation_dt_tz"), F.col("transaction_dt_tz"))).alias("incident_datetime"),
+        utc_wall(F.coalesce(F.col("observation_dt_tz"), F.col("_order.transaction_dt_tz"))).alias("incident_datetime"),
         F.lit("PROCEDURE").alias("error_type"), F.lit("ORDER_CANCELLED").alias("error_rule_code"),
-        _null().alias("severity"), _null().alias("reaction"), "ordering_provider_id", _null().alias("condition_code"),
-        F.lit("HL7").alias("source_system"))
+        _null().alias("severity"), _null().alias("reaction"), F.col("_order.ordering_provider_id").alias("ordering_provider_id"),
+        _null().alias("condition_code"), F.lit("HL7").alias("source_system"))
 
 
 def contraindication_rules(rules: DataFrame) -> DataFrame:
@@ -144,28 +142,16 @@ def contraindication_rules(rules: DataFrame) -> DataFrame:
 
 
 def contraindications(meds: DataFrame, rules: DataFrame, dx: DataFrame) -> DataFrame:
-    """Medications matching a rule's drug whose patient has the rule's diagnosis."""
-    r = rules.filter(blank_to_null(F.col("drug_text_or_code")).isNotNull()).select(
-        F.col("drug_text_or_code").alias("_drug"), F.col("contra_dx_code").alias("_dx"), "rule_id")
-    if r.limit(RULE_BROADCAST_LIMIT + 1).count() <= RULE_BROADCAST_LIMIT:
-        hits = meds.join(F.broadcast(r), F.col("med_code_or_text").contains(F.col("_drug")))
-    else:
-        # Exact substring equi-join: a text contains a drug of length L exactly when one
-        # of its length-L substrings equals it; lengths come from the rules themselves.
-        lengths = [row[0] for row in r.select(F.length("_drug").alias("n")).distinct().collect()]
-
-        def substrings_of_length(n: int) -> Column:
-            text = F.col("med_code_or_text")
-            starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-            return F.transform(starts, lambda i: F.substring(text, i, n))
-
-        subs = meds.withColumn("_sub", F.explode(F.array_distinct(F.flatten(
-            F.array(*[substrings_of_length(n) for n in lengths])))))
-        hits = subs.join(r, subs["_sub"] == r["_drug"]).drop("_sub")
-    d = dx.select("patient_key", F.col("code").alias("condition_code"), F.upper(F.col("code")).alias("_udx")).filter(
-        blank_to_null(F.col("condition_code")).isNotNull())
-    h = hits.filter(blank_to_null(F.col("_dx")).isNotNull()).withColumn("_udx", F.upper(F.col("_dx")))
-    j = h.join(d, ["patient_key", "_udx"])
+    """Medications matching a rule's drug whose patient has the rule's diagnosis.
+
+    Rules meet the diagnoses on the code first, which leaves each patient's own few rules to
+    look for in the patient's medications.
+    """
+    r = rules.select(F.col("drug_text_or_code").alias("_term"), F.col("contra_dx_code").alias("_dx"), "rule_id",
+                     F.upper("contra_dx_code").alias("_udx"))
+    r = r.filter(blank_to_null(F.col("_term")).isNotNull() & blank_to_null(F.col("_dx")).isNotNull())
+    d = dx.select("patient_key", F.col("code").alias("condition_code"), F.upper("code").alias("_udx"))
+    j = _mentions(meds.withColumn("_text", F.col("med_code_or_text")), d.join(r, "_udx"))
     return j.select(
         md5_of(F.col("patient_key"), F.col("med_code_or_text"), F.col("_dx"), F.lit("CONTRA")).alias("error_id"),
         _null().alias("encounter_key"), "patient_key", F.col("start_dt").alias("incident_datetime"),

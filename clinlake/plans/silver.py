@@ -528,10 +528,9 @@ def allergen_code_normalization(b: Bronze, lookup: DataFrame) -> DataFrame:
     """HL7 allergen codes mapped to standard displays: lookup (case-insensitive), then patterns."""
     al1 = b.hl7_segment("hl7_al1").select("message_id", "filename", "file_row_number", "patient_id",
                                           F.col("allergen_code").alias("iuis_code_text"))
-    # The lookup is a fixed reference table of a few dozen codes: one row per lower-cased code.
     lk = lookup.groupBy(F.lower(F.col("iuis_code_text")).alias("_k")).agg(
         F.min("normalized_display").alias("_display"))
-    j = al1.join(F.broadcast(lk), F.lower(F.col("iuis_code_text")) == F.col("_k"), "left")
+    j = al1.join(lk, F.lower(F.col("iuis_code_text")) == F.col("_k"), "left")
     code = F.lower(F.coalesce(F.col("iuis_code_text"), F.lit("")))
     pat = F.lit(ALLERGEN_DEFAULT)
     for pattern, display in reversed(ALLERGEN_CODE_PATTERNS):
@@ -540,13 +539,28 @@ def allergen_code_normalization(b: Bronze, lookup: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_display"), pat).alias("normalized_display"))
 
 
-def allergen_star(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(allergen dimension, allergy facts carrying its content-hash key)."""
-    code = F.coalesce(F.col("code"), F.lit(""))
-    key = F.md5(F.concat_ws("|", code, F.coalesce(F.col("standard_display"), F.lit(""))))
-    facts = silver.withColumn("allergen_key", key)
-    dim = facts.select("allergen_key", code.alias("code"), "standard_display").distinct()
-    return dim, facts
+def allergy_facts(silver: DataFrame) -> DataFrame:
+    """Allergies with the content-hash key of their allergen."""
+    parts = [F.coalesce(F.col(c), F.lit("")) for c in ("code", "standard_display")]
+    return silver.withColumn("allergen_key", F.md5(F.concat_ws("|", *parts)))
+
+
+def allergen_dimension(facts: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per allergen of the facts, with its standard code.
+
+    The lookup is searched for the code, then for the display, ignoring case and outer blanks.
+    """
+    category = F.when(F.lower("category") != "unknown", F.col("category"))
+    dim = facts.groupBy("allergen_key", F.coalesce("code", F.lit("")).alias("code"), "standard_display").agg(
+        F.coalesce(F.min(category), F.lit("unknown")).alias("category"))
+    known = lookup.groupBy(F.lower(F.trim("iuis_code_text")).alias("_name")).agg(
+        F.min_by(F.struct("standard_system", "standard_code"), "iuis_code_text").alias("_standard"))
+    for name, found in (("code", "_by_code"), ("standard_display", "_by_display")):
+        dim = dim.join(known.select(F.col("_name").alias(f"{found}_name"), F.col("_standard").alias(found)),
+                       F.lower(F.trim(name)) == F.col(f"{found}_name"), "left")
+    standard = F.coalesce("_by_code", "_by_display")
+    return dim.select("allergen_key", "code", "standard_display", standard["standard_system"].alias("standard_system"),
+                      standard["standard_code"].alias("standard_code"), "category", F.lit(True).alias("is_active"))
 
 
 # -- immunizations ----------------------------------------------------------------------

@@ -7,25 +7,17 @@ Tables go to ``<shared folder>/tables/<landing id>/<table>/v=<n>`` (see
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.jobs import ADE_AS_OF, FOLLOWUP_AS_OF, Context
 from clinlake.plans import ade, bronze_ccda, bronze_csv, followup, immunization, med_errors, readmission, silver
 from clinlake.plans.bronze_hl7 import SEGMENT_TABLES, HL7Bronze, hl7_messages, hl7_patient_ids
-from clinlake.session import shared_dir
 from clinlake.sources.landing import Landing
-from clinlake.sources.sinks import TableStore, replace_by_file, upsert
+from clinlake.sources.sinks import TableStore, landing_store, replace_by_file
 from clinlake.streaming import jobs as streaming
 
 
-def _store_for(spark: SparkSession, root: str) -> TableStore:
-    tag = hashlib.md5(root.rstrip("/").encode()).hexdigest()[:12]
-    return TableStore(spark, f"{shared_dir(spark)}/tables/{tag}")
-
-
 def _replace_files(store: TableStore, name: str, rows: DataFrame, files: DataFrame, key: str) -> DataFrame:
     current = store.read(name) if store.exists(name) else None
     return store.overwrite(name, replace_by_file(current, rows, files, key))
@@ -37,7 +29,7 @@ def csv_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Parse every extract kind into its bronze table (reloaded files replace their rows)
     and publish the per-file load report."""
     ctx = Context(spark, root)
-    store = _store_for(spark, root)
+    store = landing_store(spark, root)
     lines = ctx.landing.csv_lines
     kinds = lines.select(bronze_csv.extract_kind(F.col("src_filename")).alias("k")).distinct()
     present = {r.k for r in kinds.collect()}
@@ -52,7 +44,7 @@ def csv_bronze_load(spark: SparkSession, root: str) -> DataFrame:
 def hl7_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Raw bronze lines with message ids, then the eleven segment tables."""
     ctx = Context(spark, root)
-    store = _store_for(spark, root)
+    store = landing_store(spark, root)
     msgs = store.overwrite("hl7_messages", hl7_messages(ctx.landing.hl7_lines, keep_load_ts=True))
     bronze = store.overwrite("hl7_bronze_lines", msgs.select(
         "filename", "file_row_number", "segment_type", "line", "message_id", "load_ts"))
@@ -71,7 +63,7 @@ def ccda_batch_load(spark: SparkSession, root: str) -> DataFrame:
     domain tables, so a failure in between is repaired by the next run.
     """
     ctx = Context(spark, root)
-    store = _store_for(spark, root)
+    store = landing_store(spark, root)
     parsed = store.overwrite("ccda_parsed", ctx.b.ccda_parsed)
     latest = bronze_ccda.latest_parsed(parsed)
     files = latest.select("file_name").distinct()
@@ -94,36 +86,29 @@ def ccda_batch_load(spark: SparkSession, root: str) -> DataFrame:
 def readmission_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish silver patients (merged), encounters, the readmission fact and dimension."""
     ctx = Context(spark, root)
-    store = _store_for(spark, root)
-    sp = store.overwrite("silver_patient", silver.silver_patient(ctx.b))
-    target = store.read("patient_target") if store.exists("patient_target") else None
-    store.overwrite("patient_target", silver.merge_patients(target, sp))
+    store = landing_store(spark, root)
+    sp = ctx.publish_patients()
+    store.upsert("patient_target", silver.reduce_patients(sp), ["patient_id"], "coalesce")
     enc = store.overwrite("silver_encounters", silver.silver_encounters(ctx.b))
     fact = store.overwrite("fact_readmission", readmission.fact_readmission(enc))
     store.overwrite("dim_patient_readmission", readmission.dim_patient_readmission(sp, fact))
     return fact
 
 
-def _upsert(store: TableStore, name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-    target = store.read(name) if store.exists(name) else None
-    return store.overwrite(name, upsert(target, df, keys))
-
-
 def followup_kpi_refresh(spark: SparkSession, root: str, hours: int = 168) -> DataFrame:
     """Upsert crosswalks and publish the follow-up tables and monthly rates."""
     ctx = Context(spark, root)
-    store = _store_for(spark, root)
-    xw = _upsert(store, "map_patient_id", ctx.xwalk, ["mpi_id"])
-    _upsert(store, "map_provider_id", silver.provider_crosswalk(ctx.b), ["mpi_provider_id"])
-    _upsert(store, "map_facility_id", silver.facility_crosswalk(ctx.b), ["mpi_facility_id"])
-    _upsert(store, "map_payer_id", silver.payer_crosswalk(ctx.b), ["mpi_payer_id"])
-    xwalk = xw.drop("created_at", "updated_at")
-    _upsert(store, "patient_dim", silver.patient_dim(ctx.b, xwalk), ["mpi_id"])
+    store = landing_store(spark, root)
+    xwalk = ctx.publish_map("map_patient_id", ctx.xwalk, "mpi_id")
+    store.upsert("map_provider_id", silver.provider_crosswalk(ctx.b), ["mpi_provider_id"])
+    store.upsert("map_facility_id", silver.facility_crosswalk(ctx.b), ["mpi_facility_id"])
+    store.upsert("map_payer_id", silver.payer_crosswalk(ctx.b), ["mpi_payer_id"])
+    store.upsert("patient_dim", silver.patient_dim(ctx.b, xwalk), ["mpi_id"])
     enc = store.overwrite("encounter_union", silver.encounter_union(ctx.b, xwalk))
     notifs = store.overwrite("discharge_notifications", followup.discharge_notifications(ctx.b, xwalk))
     contacts = store.overwrite("post_discharge_contacts", followup.post_discharge_contacts(ctx.b, xwalk))
     fc = followup.first_contact(notifs, contacts)
-    flags = store.overwrite("followup_flags", followup.followup_flags(fc, followup.readmit_pairs(enc, hours), hours))
+    flags = store.overwrite("followup_flags", followup.followup_flags(fc, enc, hours))
     store.overwrite("followup_recent", followup.followup_recent(flags, FOLLOWUP_AS_OF))
     return store.overwrite("followup_monthly", followup.followup_monthly(flags, enc))
 
@@ -131,8 +116,8 @@ def followup_kpi_refresh(spark: SparkSession, root: str, hours: int = 168) -> Da
 def ade_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish silver allergies and the adverse drug event tables."""
     ctx = Context(spark, root)
-    store = _store_for(spark, root)
-    sa = store.write_clustered("silver_allergy", ctx.silver_allergy, ["mpi_id", "event_dt"])
+    store = landing_store(spark, root)
+    sa = store.write_clustered("silver_allergy", silver.silver_allergy(ctx.b, ctx.xwalk), ["mpi_id", "event_dt"])
     ev = store.overwrite("ade_events", ade.ade_events(sa))
     store.overwrite("ade_drug_events", ade.ade_drug_events(ev))
     rates = store.overwrite("ade_rate_monthly", ade.ade_rate_monthly(ade.ade_monthly(ev, sa)))
@@ -148,11 +133,11 @@ def ade_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
 def medication_error_kpi_refresh(spark: SparkSession, root: str, hours: int = 48) -> DataFrame:
     """Publish the error fact, encounter links and monthly rates."""
     ctx = Context(spark, root)
-    store = _store_for(spark, root)
+    store = landing_store(spark, root)
     rules = store.overwrite("lkp_drug_contraindication", med_errors.contraindication_rules(ctx.landing.drug_rules))
     dac = med_errors.drug_allergy_conflicts(ctx.meds, ctx.silver_allergy)
     canc = med_errors.cancelled_orders(ctx.b, ctx.xwalk)
-    contra = med_errors.contraindications(ctx.meds, rules, med_errors.diagnoses_unified(ctx.b, ctx.xwalk))
+    contra = med_errors.contraindications(ctx.meds, rules, ctx.diagnoses)
     errors = store.overwrite("medical_errors", med_errors.medical_errors(dac, canc, contra))
     dedup = store.overwrite("medical_errors_dedup", med_errors.medical_errors_dedup(errors))
     encs = store.overwrite("encounters_unified", ctx.encounters_unified)
@@ -168,8 +153,8 @@ def medication_error_kpi_refresh(spark: SparkSession, root: str, hours: int = 48
 def immunization_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish silver doses, dimensions and coverage tables."""
     ctx = Context(spark, root)
-    store = _store_for(spark, root)
-    imm = store.overwrite("immunization_union", ctx.immunizations)
+    store = landing_store(spark, root)
+    imm = store.overwrite("immunization_union", silver.immunization_union(ctx.b))
     vac = store.overwrite("dim_vaccine", immunization.dim_vaccine(imm))
     store.overwrite("dim_date", immunization.dim_date(imm))
     store.overwrite("dim_location", immunization.dim_location(imm))
@@ -200,7 +185,7 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
 # -- streaming ------------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    base = _store_for(spark, root).root
+    base = landing_store(spark, root).root
     return f"{base}/stream/{name}/data", f"{base}/stream/{name}/checkpoint"
 
 
@@ -217,9 +202,16 @@ def ccda_file_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ccda_silver_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Parse newly landed C-CDA deliveries into the domain tables and manifest."""
+    """Parse newly landed C-CDA deliveries and publish the domain tables, then the manifest.
+
+    Each domain table holds the rows of every file's latest parsed delivery.
+    """
     target, ckpt = _stream_dirs(spark, root, "ccda_parsed")
-    return streaming.stream_ccda_silver(spark, f"{root.rstrip('/')}/ccda_docs.parquet", target, ckpt)["manifest"]
+    tables = streaming.stream_ccda_silver(spark, f"{root.rstrip('/')}/ccda_docs.parquet", target, ckpt)
+    store, manifest = landing_store(spark, root), tables.pop("manifest")
+    for domain, rows in tables.items():
+        store.overwrite(f"ccda_stream_{domain}", rows)
+    return store.overwrite("ccda_stream_manifest", manifest)
 
 
 def silver_events_stream(spark: SparkSession, root: str) -> DataFrame:

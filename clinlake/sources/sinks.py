@@ -8,10 +8,13 @@ write leaves the previous snapshot current.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.functions.text import real_value
+from clinlake.session import shared_dir
 
 
 class TableStore:
@@ -80,11 +83,21 @@ class TableStore:
             df = self.read(name).unionByName(df, allowMissingColumns=True)
         return self.overwrite(name, df)
 
+    def upsert(self, name: str, df: DataFrame, keys: list[str], policy: str = "overwrite") -> DataFrame:
+        """Merge ``df`` into the table, see :func:`upsert`."""
+        return self.overwrite(name, upsert(self.read(name) if self.exists(name) else None, df, keys, policy))
+
     def write_clustered(self, name: str, df: DataFrame, cols: list[str]) -> DataFrame:
         """Publish rows range-partitioned and sorted by ``cols`` so scans on them prune files."""
         return self.overwrite(name, df.repartitionByRange(*cols).sortWithinPartitions(*cols))
 
 
+def landing_store(spark: SparkSession, folder: str) -> TableStore:
+    """The published tables of one landing, under the session's shared folder."""
+    tag = hashlib.md5(folder.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{shared_dir(spark)}/tables/{tag}")
+
+
 def upsert(target: DataFrame | None, source: DataFrame, keys: list[str], policy: str = "overwrite",
            now: Column | None = None) -> DataFrame:
     """MERGE semantics as a DataFrame: matched rows are updated, the rest inserted.

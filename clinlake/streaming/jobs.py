@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from clinlake.plans import bronze_ccda
@@ -13,10 +14,9 @@ def _glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def stream_table(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Parquet files under ``path`` (or the file itself) as a stream, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("latestFirst", "false").parquet(_glob(path)))
+    return spark.readStream.schema(schema).option("latestFirst", "false").parquet(_glob(path))
 
 
 def _batch_writer(target: str, transform=None):
@@ -34,9 +34,12 @@ def run_available(stream: DataFrame, target: str, checkpoint: str, transform=Non
 
 
 def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
+    """All batches written so far; no rows if there is none yet."""
     try:
         return spark.read.schema(schema).parquet(target).drop("batch")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -81,7 +81,7 @@ def test_drug_allergy_conflicts_match_brute_force(spark):
     assert got == want
 
 
-def test_contraindications_large_rule_path_matches_broadcast(spark, monkeypatch):
+def test_contraindications_match_every_medication_rule_and_diagnosis(spark):
     from clinlake.plans import med_errors
 
     meds = spark.createDataFrame(
@@ -92,7 +92,8 @@ def test_contraindications_large_rule_path_matches_broadcast(spark, monkeypatch)
          ("", "1", "R4", "d")], "drug_text_or_code string, contra_dx_code string, rule_id string, rule_desc string")
     dx = spark.createDataFrame([("p1", "38341003"), ("p2", "38341003"), ("p3", "160903007"), ("p3", "160903007")],
                                "patient_key string, code string")
-    small = sorted(map(tuple, med_errors.contraindications(meds, rules, dx).collect()))
-    monkeypatch.setattr(med_errors, "RULE_BROADCAST_LIMIT", 0)
-    large = sorted(map(tuple, med_errors.contraindications(meds, rules, dx).collect()))
-    assert small == large and len(small) == 4
+    got = sorted((r.patient_key, r.error_rule_code, r.condition_code) for r in med_errors.contraindications(meds, rules, dx).collect())
+    want = sorted((m.patient_key, r.rule_id, d.code) for m in meds.collect() for r in rules.collect() for d in dx.collect()
+                  if r.drug_text_or_code and r.drug_text_or_code in m.med_code_or_text and m.patient_key == d.patient_key
+                  and d.code.upper() == r.contra_dx_code.upper() != "")
+    assert got == want and len(got) == 4
