@@ -93,7 +93,7 @@ class Context:
 
     @cached_property
     def errors_dedup(self) -> DataFrame:
-        return med_errors.medical_errors_dedup(self.errors)
+        return materialize(med_errors.medical_errors_dedup(self.errors))
 
     @cached_property
     def encounters_unified(self) -> DataFrame:

@@ -124,14 +124,18 @@ def interval_join_left(points: DataFrame, intervals: DataFrame, key: str, point_
     """Left join of points to every interval of the same ``key`` with start <= point_ts <= end.
     Apart from ``key`` the two sides' column names must differ.
 
-    Intervals are exploded over the ``bucket_days`` buckets they cover (work grows with
-    their length, not with the number of rows per key) and met on (key, bucket).
+    Both sides meet on (key, bucket of ``bucket_days`` days). An interval is placed only in
+    those of its buckets in which its key has points, so one that never ends costs no more
+    than its key's points. ``points`` is read twice.
     A point matching nothing keeps one row with NULL interval columns.
     """
+    pt = points.withColumn("_pb", day_bucket(F.col(point_ts), bucket_days))
+    filled = pt.groupBy(F.col(key).alias("_fk")).agg(F.collect_set("_pb").alias("_filled"))
     iv = intervals.filter(F.col(start).isNotNull() & F.col(end).isNotNull() & F.col(key).isNotNull())
     b0, b1 = day_bucket(F.col(start), bucket_days), day_bucket(F.col(end), bucket_days)
-    iv = iv.withColumn("_ib", F.explode(F.sequence(b0, F.greatest(b0, b1)))).withColumnRenamed(key, "_ik")
-    pt = points.withColumn("_pb", day_bucket(F.col(point_ts), bucket_days))
+    iv = (iv.join(filled, F.col(key) == F.col("_fk"))
+          .withColumn("_ib", F.explode(F.filter("_filled", lambda b: b.between(b0, b1))))
+          .withColumnRenamed(key, "_ik").drop("_fk", "_filled"))
     cond = ((F.col(key) == F.col("_ik")) & (F.col("_pb") == F.col("_ib")) & (F.col(start) <= F.col(point_ts))
             & (F.col(point_ts) <= F.col(end)))
     return pt.join(iv, cond, "left").drop("_pb", "_ib", "_ik")

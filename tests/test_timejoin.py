@@ -75,6 +75,8 @@ def test_interval_join_left(spark):
     for i in range(40):
         s = rand_ts(rnd, 60)
         ivs.append((rnd.choice(["hot", "a"]), f"i{i}", s, s + dt.timedelta(hours=rnd.randrange(1, 24 * 20))))
+    ivs += [("hot", "open end", T0, dt.datetime(9999, 12, 30)), ("a", "ends first", T0 + dt.timedelta(days=9), T0)]
+    pts.append(("hot", "far", dt.datetime(9999, 12, 1)))
     pdf = spark.createDataFrame(pts, "k string, pid string, t timestamp_ntz")
     idf = spark.createDataFrame(ivs, "k string, iid string, lo timestamp_ntz, hi timestamp_ntz")
     got = sorted((r.pid, r.iid or "") for r in interval_join_left(pdf, idf, "k", "t", "lo", "hi", 7).collect())
