@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinlake.llm.common import SPACES, checkpointed, col
+from clinlake.llm.common import SPACES, checkpointed, col, words_of
 
 #: A run of lines counts as repeated from so many words on.
 LEAST_WORDS = 50
@@ -17,16 +17,14 @@ LEAST_WORDS = 50
 def _lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, mark, at, hash, words)`` of every line with a word; ``mark`` is a hash of the text.
 
-    Rows that repeat both id and text give their lines once. Words are counted as the blanks
-    in a line plus one.
+    Rows that repeat both id and text give their lines once.
     """
     text = col(docs, "text")
     rows = docs.select(col(docs, "doc_id").alias("doc_id"), F.xxhash64(text).alias("mark"),
                        F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    words = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     rows = rows.where(F.ltrim("line", F.lit(SPACES)) != "")
     rows = rows.select("doc_id", "mark", "at", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-                       .alias("hash"), words.alias("words"))
+                       .alias("hash"), F.size(words_of(F.col("line"))).alias("words"))
     copy = F.row_number().over(Window.partitionBy("doc_id", "mark", "at").orderBy("at"))
     return rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
