@@ -7,6 +7,8 @@ over the whole corpus.
 from __future__ import annotations
 
 import math
+import re
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +17,25 @@ from clinlake.llm.common import SPACES, checkpointed, col, replaced, words_of
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
-#: Cells of the two multinomials that words are hashed into.
+#: Cells that words are hashed into; the signs in words have as many of their own.
 CELLS = 1 << 15
+#: Everything but ASCII signs and white space.
+LETTERS = "[^" + re.escape(string.punctuation + SPACES) + "]+"
+#: A cell counts as seen so often more among trusted documents, and as expected so often more.
+PRIOR = 10
+#: The least ratio of a word. Above :data:`LEAST_RATIO`, since words that no trusted document
+#: holds may be those of a language or field with few trusted documents.
+LEAST_WORD = -0.1
 #: A document whose mean log-likelihood ratio is below this is rejected.
 LEAST_RATIO = -0.15
 
 
 def _hashed(docs: DataFrame, *more: Column) -> DataFrame:
-    """``(doc_id, words, n_words)`` and more; ``words`` are hashes."""
-    words = F.transform(words_of(col(docs, "text")), lambda w: F.xxhash64(w))
-    return docs.select(col(docs, "doc_id").alias("doc_id"), words.alias("words"), *more).withColumn("n_words", F.size("words"))
+    """``(doc_id, words, signs, n_words)`` and more; ``words``, and the ``signs`` in those that have any, are hashes."""
+    text = col(docs, "text")
+    words, signs = (F.transform(words_of(t), lambda w: F.xxhash64(w)) for t in (text, F.regexp_replace(text, LETTERS, "")))
+    rows = docs.select(col(docs, "doc_id").alias("doc_id"), words.alias("words"), signs.alias("signs"), *more)
+    return rows.withColumn("n_words", F.size("words"))
 
 
 def _repeated(rows: DataFrame) -> DataFrame:
@@ -50,24 +61,28 @@ def _repeated(rows: DataFrame) -> DataFrame:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Per cell, the log of its share among trusted documents over its share in all of ``docs``.
+    """Per cell, the log of its count in trusted documents over the count expected from all of ``docs``.
 
-    Counts cover every document; only the :data:`CELLS` sums reach the driver. Each cell
-    counts one more than seen. Without trusted documents all ratios are zero.
+    The cells of words come first, then those of signs. Counts cover every document; only the
+    sums per cell reach the driver. :data:`PRIOR` draws rare cells to zero, so little trusted
+    text is little evidence. Without trusted documents all ratios are zero.
     """
     ids = trusted.select(col(trusted, "doc_id").alias("trusted_id")).distinct()
     # Cells take two bytes a word in the shuffle, less than the text. The plan is the same for any size.
-    cells = F.transform("words", lambda h: h.bitwiseAND(CELLS - 1).cast("smallint"))
+    # Those of signs are negative, which counts from the end of a list.
+    words, signs = (F.transform(c, lambda h: h.bitwiseAND(CELLS - 1)) for c in ("words", "signs"))
+    cells = F.concat(F.transform(words, lambda h: h.cast("smallint")), F.transform(signs, lambda h: (h - CELLS).cast("smallint")))
     rows = _hashed(docs).select("doc_id", cells.alias("cells")).join(ids.hint("merge"), F.col("doc_id") == F.col("trusted_id"), "left")
     rows = rows.select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode("cells").alias("cell"))
-    raw, good = [1] * CELLS, [1] * CELLS
+    raw, good = [0] * 2 * CELLS, [0] * 2 * CELLS
     for cell, n, k in rows.groupBy("cell").agg(F.count(F.lit(1)), F.sum("good")).collect():
         raw[cell] += n
         good[cell] += k
-    if sum(good) == CELLS:
-        return [0.0] * CELLS
-    shift = math.log(sum(raw) / sum(good))
-    return [math.log(k / n) + shift for k, n in zip(good, raw)]
+    share = sum(good[:CELLS]) / max(1, sum(raw[:CELLS]))
+    if not share:
+        return [0.0] * 2 * CELLS
+    ratios = [math.log((k + PRIOR) / (n * share + PRIOR)) for k, n in zip(good, raw)]
+    return [max(x, LEAST_WORD) for x in ratios[:CELLS]] + ratios[CELLS:]
 
 
 def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -79,9 +94,10 @@ def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     in three-word windows found twice or more), ``base_failed`` (under 50 words, or over
     half of them repeated), ``ratio`` and ``kept``.
 
-    ``ratio`` is the mean log-likelihood ratio of the document's words between
-    two multinomials over hashed unigrams: that of the trusted documents and that of
-    the whole corpus. ``kept`` is false if the base rules fail or the ratio is below
+    ``ratio`` is the mean log-likelihood ratio of the document's words, and of the
+    signs in them, between two multinomials over hashed unigrams: that of the trusted documents and that
+    of the whole corpus. Signs tell broken text in any language; unknown words alone reject no
+    document. ``kept`` is false if the base rules fail or the ratio is below
     :data:`LEAST_RATIO`. A null or empty text has no words, ratio zero, and fails. Repeated
     rows are judged alike; an empty table gives an empty result.
     """
@@ -91,8 +107,8 @@ def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda x: F.ltrim(x, F.lit(SPACES)) != "")
     rows = _repeated(_hashed(docs, F.length(plain).cast("long").alias("word_chars"), lines.alias("lines"),
                              (F.length(plain) - F.length(replaced(plain, SYMBOLS, ""))).cast("long").alias("n_symbols")))
-    add = lambda total, gram: total + F.get(table, gram.bitwiseAND(CELLS - 1).cast("int"))
-    total = F.aggregate("words", F.lit(0.0), add)
+    add = lambda first: lambda total, gram: total + F.get(table, gram.bitwiseAND(CELLS - 1).cast("int") + first)
+    total = F.aggregate("signs", F.aggregate("words", F.lit(0.0), add(0)), add(CELLS))
     ratio = F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.select("doc_id", F.col("n_words").cast("long"), "word_chars", "n_symbols",
