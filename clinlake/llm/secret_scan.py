@@ -19,7 +19,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Names that announce a credential, and the value behind them up to white space or the closing quote.
 CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret)[_-]?key|auth)"""
-                     r"""["']?\x20*(?::=|=>|[:=])\x20*(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'|([^\s"',;<>]{4,200}))""", re.I | re.A)
+                     r"""["']?\x20*(?::=|=>|[:=])\x20*(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"',;<>]{4,}))""", re.I | re.A)
 #: Values that take at least ten to this power guesses count as secrets.
 LEAST_MAGNITUDE = 8.0
 
@@ -56,6 +56,7 @@ def guess_magnitude(value: str) -> float:
     plain, n = value.lower().translate(LEET), len(value)
     lower, each = value.lower(), math.log10(_alphabet(value))
     best = [0.0] + [math.inf] * n
+    until = [0] * 9  # per size, where the characters stop being those one block further on
     for a in range(n):
         cut = best[a] + (0.3 if a else 0.0)
         steps = {a + 1: best[a] + each}
@@ -72,9 +73,10 @@ def guess_magnitude(value: str) -> float:
                 if b - a >= 3:
                     steps[b] = min(steps.get(b, math.inf), cut + math.log10(40 * (b - a)))
         for size in range(1, min(8, (n - a) // 2) + 1):
-            b = a + size
-            while value[b:b + size] == value[a:a + size]:
-                b += size
+            until[size] = max(until[size], a)
+            while until[size] + size < n and value[until[size]] == value[until[size] + size]:
+                until[size] += 1
+            b = a + size * (1 + (until[size] - a) // size)
             if b - a >= max(3, 2 * size):
                 steps[b] = min(steps.get(b, math.inf), cut + size * each + math.log10((b - a) // size))
         for b, cost in steps.items():
