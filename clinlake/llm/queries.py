@@ -14,6 +14,8 @@ from clinlake.llm.common import documents, held_out
 
 #: Rank file of the tokenizer that packing counts with, in the folder ``TOKENIZER_DIR``.
 RANKS = "byte_bpe_50k.tiktoken"
+#: Rank file for many languages beside it. Both tell the secret scan about 32,000 ordinary words.
+MANY_LANGUAGES = "byte_bpe_multi_50k.tiktoken"
 
 
 def ranks_path() -> str:
@@ -72,4 +74,5 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
-    return secret_scan.scan_secrets(documents(spark, folder))
+    words = secret_scan.ordinary_words(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (RANKS, MANY_LANGUAGES)))
+    return secret_scan.scan_secrets(documents(spark, folder), words=words)

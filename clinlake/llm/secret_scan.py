@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import math
 import re
@@ -18,7 +19,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Names that announce a credential, and the value behind them up to white space or the closing quote.
-CONTEXT = re.compile(r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret)[_-]?key|auth)"""
+CONTEXT = re.compile(r"""(?:(?<!com)(?<!by)(?<!tres)(?<!sur)(?<!over)(?<!under)pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|secret)[_-]?key|auth)"""
                      r"""["']?\x20*(?::=|=>|[:=])\x20*(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"',;<>]{4,}))""", re.I | re.A)
 #: Values that take at least ten to this power guesses count as secrets.
 LEAST_MAGNITUDE = 8.0
@@ -35,7 +36,7 @@ KEYBOARD = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "1qaz", "2wsx",
 LEET = str.maketrans("4@310$57", "aaeiosst")
 
 _RANK = {w: i + 1 for i, w in enumerate(WORDS)}
-_LONGEST = max(map(len, WORDS))
+_LONGEST = 20
 _WALKS = [w for row in KEYBOARD for w in (row, row[::-1])]
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
@@ -45,14 +46,31 @@ def _alphabet(part: str) -> int:
             + 33 * any(not c.isalnum() and c < "\x7f" for c in part) + 100 * any(c > "\x7f" for c in part)) or 1
 
 
-def guess_magnitude(value: str) -> float:
+def ordinary_words(*paths: str) -> dict[str, int]:
+    """Ordinary words with their ranks, from byte-pair rank files: tokens that are a whole word of three letters or more.
+
+    Byte pairs are merged by frequency, so a token's rank stands for how frequent its word is.
+    """
+    words: dict[str, int] = {}
+    for path in paths:
+        with open(path, "rb") as file:
+            for token, rank in map(bytes.split, file):
+                word = base64.b64decode(token).decode("utf-8", "replace")
+                if word[0] == " " and word[1:].isalpha() and 4 <= len(word) <= _LONGEST + 1:
+                    word = word[1:].lower()
+                    words[word] = min(int(rank) + 1, words.get(word, int(rank) + 1))
+    return words
+
+
+def guess_magnitude(value: str, words: dict[str, int] | None = None) -> float:
     """Power of ten of the guesses that the cheapest description of ``value`` takes.
 
     A dynamic program over positions keeps the least cost of each prefix. A segment may be a
     known word (also capitalised or with signs for letters), a date, a repeated block, a keyboard or alphabet
     walk, or brute force over the kinds of characters in the value; each further segment costs a
-    factor for where it is cut.
+    factor for where it is cut. Known words are :data:`WORDS` and ``words`` with their ranks.
     """
+    words = words or {}
     plain, n = value.lower().translate(LEET), len(value)
     lower, each = value.lower(), math.log10(_alphabet(value))
     best = [0.0] + [math.inf] * n
@@ -61,7 +79,7 @@ def guess_magnitude(value: str) -> float:
         cut = best[a] + (0.3 if a else 0.0)
         steps = {a + 1: best[a] + each}
         for b in range(a + 3, min(n, a + _LONGEST) + 1):
-            if rank := _RANK.get(lower[a:b]) or _RANK.get(plain[a:b]):
+            if rank := _RANK.get(lower[a:b]) or _RANK.get(plain[a:b]) or words.get(lower[a:b]):
                 changed = (value[a:b] != lower[a:b]) + (plain[a:b] != lower[a:b])
                 steps[b] = min(steps.get(b, math.inf), cut + math.log10(rank + 1) + 0.5 * changed)
         if date := _DATE.match(value, a):
@@ -84,7 +102,7 @@ def guess_magnitude(value: str) -> float:
     return best[n]
 
 
-def secret_spans(text: str | None, least: float = LEAST_MAGNITUDE) -> list[tuple[str, int, int]]:
+def secret_spans(text: str | None, least: float = LEAST_MAGNITUDE, words: dict[str, int] | None = None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of all credentials in a text, by start, then kind as in :data:`KINDS`.
 
     ``assign``, ``access`` and ``hex`` are the fixed patterns. ``guess`` is a value behind a
@@ -94,7 +112,7 @@ def secret_spans(text: str | None, least: float = LEAST_MAGNITUDE) -> list[tuple
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    found += [("guess", *m.span(m.lastindex)) for m in CONTEXT.finditer(text) if guess_magnitude(m[m.lastindex]) >= least]
+    found += [("guess", *m.span(m.lastindex)) for m in CONTEXT.finditer(text) if guess_magnitude(m[m.lastindex], words) >= least]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
@@ -102,8 +120,8 @@ def joined(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def scan_secrets(docs: DataFrame, least: float = LEAST_MAGNITUDE) -> DataFrame:
-    """The credentials in every document's text.
+def scan_secrets(docs: DataFrame, least: float = LEAST_MAGNITUDE, words: dict[str, int] | None = None) -> DataFrame:
+    """The credentials in every document's text; ``words`` are :func:`ordinary_words`, which are easy to guess.
 
     Returns, per row of ``docs``: ``doc_id``, the counts ``n_assign``, ``n_access``, ``n_hex`` and
     ``n_guess``, ``base_sha256`` (digest of the fixed patterns' spans as text) and ``spans``, all
@@ -115,7 +133,7 @@ def scan_secrets(docs: DataFrame, least: float = LEAST_MAGNITUDE) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [secret_spans(t.as_py(), least) for t in batch.column(1)]
+            found = [secret_spans(t.as_py(), least, words) for t in batch.column(1)]
             counts = [pa.array([sum(s[0] == k for s in spans) for spans in found], pa.int64()) for k in KINDS]
             base = [joined([s for s in spans if s[0] != "guess"]) for spans in found]
             digests = pa.array([hashlib.sha256(b.encode()).hexdigest() for b in base], pa.string())
