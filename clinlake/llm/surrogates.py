@@ -30,7 +30,8 @@ _NAMES = {n for names in GIVEN.values() for name in names for n in (name, name.u
 EMAIL = re.compile(r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+")
 NUMBER = re.compile(r"(?<![\w.+])(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
                     r"|(?P<phone>(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|\+\d{8,15})(?!\d)|(?P<ssn>\d{3}-\d{2}-\d{4})(?!\d))")
-PERSON = re.compile(r"(?<!\w)([^\W\d_]+) ([^\W\d_][^\W\d_'-]+)(?!\w)")
+_UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+PERSON = re.compile(rf"([{_UPPER}](?<!\w\w)[^\W\d_]+) ([{_UPPER}][^\W\d_]+)(?!\w)")
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
@@ -46,13 +47,12 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     for m in NUMBER.finditer(text):
         if m.lastgroup != "ip" or all(int(x) < 256 for x in m[0].split(".")):
             found.append((*m.span(), m.lastgroup, m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])))
-    if not _NAMES.isdisjoint(text.split()):
-        at = 0
-        while m := PERSON.search(text, at):
-            known = m[1] in _NAMES and m[2][0].isupper()
-            if known:
-                found.append((*m.span(), "name", m[0].lower()))
-            at = m.end() if known else m.end(1)
+    at = 0
+    while m := PERSON.search(text, at):
+        known = m[1] in _NAMES
+        if known:
+            found.append((*m.span(), "name", m[0].lower()))
+        at = m.end() if known else m.end(1)
     out: list[tuple[int, int, str, str]] = []
     for span in sorted(found, key=lambda s: (s[0], -s[1])):
         if not out or span[0] >= out[-1][1]:
