@@ -24,27 +24,54 @@ GIVEN = {
 #: Syllables of made-up surnames and addresses.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga ge ka ke la le lo ma me mo na ne no pa ra re ro sa se ta te va ve zo".split(),
              "cyrillic": "ба бе во га да де до жа за ка ко ла ле ма ми на не по ра ро са се та те".split()}
-_GENDER = {name.lower(): key for key, names in GIVEN.items() for name in names}
-_NAMES = {n for names in GIVEN.values() for name in names for n in (name, name.upper())}
+#: More given names to find, by gender. Surrogates are not drawn from them.
+KNOWN = {
+    "f": """Jennifer Patricia Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna
+    Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha
+    Katherine Catherine Christine Debra Rachel Carolyn Janet Olivia Heather Diane Julie Joyce Victoria Kelly Christina Joan Evelyn Judith
+    Andrea Hannah Megan Cheryl Jacqueline Martha Teresa Gloria Ann Anne Sara Madison Janice Kathryn Abigail Sophia Isabella Charlotte
+    Amelia Chloe Zoe Lucy Grace Ella Katja Monika Petra Sabine Ursula Renate Heike Gisela Birgit Claudia Anja Silke Ute Katrin Greta
+    Lena Lea Marie Nathalie Isabelle Sylvie Monique Camille Manon Juliette Amandine Aurélie Céline Hélène Chantal Valérie Françoise
+    Isabel Pilar Dolores Ana Cristina Lucía María Sofía Paula Rosa Mercedes Beatriz Inés Raquel Francesca Giulia Chiara Fatima Aisha
+    Priya Anjali Mei Yuki Sakura Aiko Екатерина Анастасия Дарья Людмила Галина Надежда Любовь Ксения""".split(),
+    "m": """Michael William Richard Joseph Christopher Charles Daniel Matthew Anthony Mark Donald Steven Andrew Joshua Kenneth Kevin Brian
+    Timothy Ronald Jason George Edward Jeffrey Ryan Jacob Nicholas Gary Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin
+    Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Jose Adam Nathan Douglas Zachary Kyle Noah Ethan
+    Liam Lucas Oliver Harry Charlie Leo Max Jürgen Wolfgang Klaus Günther Uwe Dieter Stefan Andreas Markus Jörg Matthias Tobias Florian
+    Lukas Jonas Michel Philippe Alain Bernard Jacques François Nicolas Julien Guillaume Antoine Laurent Olivier Luc Louis Étienne
+    José Juan Luis Antonio Manuel Francisco Javier Alejandro Fernando Sergio Diego Rafael Andrés Jorge Giovanni Marco Luca Matteo
+    Mohammed Muhammad Ahmed Ali Omar Hassan Ibrahim Raj Rahul Amit Arjun Wei Ming Jun Hiroshi Kenji Takeshi Владимир Александр
+    Максим Виктор Борис Игорь Олег Роман""".split(),
+}
+_GENDER = {name.lower(): ("cyrillic" if "а" <= name[-1] <= "я" else "latin", gender) for gender, names in KNOWN.items() for name in names}
+_GENDER |= {name.lower(): key for key, names in GIVEN.items() for name in names}
+_NAMES = {n for names in (*GIVEN.values(), *KNOWN.values()) for name in names for n in (name, name.upper())}
 
 EMAIL = re.compile(r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+")
 NUMBER = re.compile(r"(?<![\w.+])(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
-                    r"|(?P<phone>(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|\+\d{8,15})(?!\d)|(?P<ssn>\d{3}-\d{2}-\d{4})(?!\d))")
+                    r"|(?P<phone>(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|\+\d{8,15}"
+                    r"|\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){1,2}(?:[ .-]\d{2,8}){1,4}|0[1-9]\d{0,3}(?P<gap>[ .-])\d{2,8}(?:(?P=gap)\d{2,8}){0,3})(?!\d)|(?P<ssn>\d{3}-\d{2}-\d{4})(?!\d))")
 _UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
-PERSON = re.compile(rf"([{_UPPER}](?<!\w\w)[^\W\d_]+) ([{_UPPER}][^\W\d_]+)(?!\w)")
+PERSON = re.compile(rf"([{_UPPER}](?<!\w\w)[^\W\d_]+) ([{_UPPER}](?:[^\W\d_]|['’-](?!s\b|S\b)(?=[^\W\d_]))+)(?!\w)")
+#: A title or label that tells a name behind it, whatever the given name.
+TITLED = re.compile(rf"(?<!\w)(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.?\x20|(?:Name|Patient|Author|Contact|Nom|Nombre|Autor|Auteur):\x20?)"
+                    rf"([{_UPPER}][^\W\d_]+ [{_UPPER}](?:[^\W\d_]|['’-](?!s\b|S\b)(?=[^\W\d_]))+)(?!\w)")
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, value)`` of the personal data in a text, in order and disjoint.
 
     ``value`` is the same for all ways to write one entity: digits for numbers, lower case for
-    addresses and names. Kinds are email, ip, card, phone, ssn, and name (a known given name
-    with a surname).
+    addresses and names. Kinds are email, ip, card, phone, ssn, and name (a surname
+    behind a known given name, or behind any behind a title or label).
     """
     text, found = text or "", []
     if "@" in text:
         found += [(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
     for m in NUMBER.finditer(text):
+        # Shorter runs of groups are dates and the like, longer ones are no phone numbers.
+        if m.lastgroup == "phone" and not (8 if m[0][0] == "+" else 9) <= sum(map(str.isdigit, m[0])) <= 15:
+            continue
         if m.lastgroup != "ip" or all(int(x) < 256 for x in m[0].split(".")):
             found.append((*m.span(), m.lastgroup, m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])))
     at = 0
@@ -53,6 +80,7 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
         if known:
             found.append((*m.span(), "name", m[0].lower()))
         at = m.end() if known else m.end(1)
+    found += [(*m.span(1), "name", m[1].lower()) for m in TITLED.finditer(text)]
     out: list[tuple[int, int, str, str]] = []
     for span in sorted(found, key=lambda s: (s[0], -s[1])):
         if not out or span[0] >= out[-1][1]:
@@ -83,7 +111,8 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
         return ".".join(str(1 + (n >> 8 * i) % 254) for i in range(4))
     if kind == "name":
         given, family = value.split(" ", 1)
-        script, gender = _GENDER[given]
+        other = "cyrillic" if "а" <= given[-1] <= "я" else "latin", "fm"[(n >> 200) % 2]
+        script, gender = _GENDER.get(given, other)
         return f"{GIVEN[script, gender][n % len(GIVEN[script, gender])]} {word(n >> 16, script, 3 + attempt).capitalize()}"
     if kind == "email":
         name, domain = value.rsplit("@", 1)
