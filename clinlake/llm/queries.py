@@ -8,14 +8,16 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.llm import (decontaminate, language_id, line_dedup, packing, quality_model, quality_rules, secret_scan,
-                          simhash, surrogates)
+from clinlake.llm import (decontaminate, filter_audit, language_id, line_dedup, packing, quality_model, quality_rules,
+                          secret_scan, simhash, surrogates, token_counts, vector_codes)
 from clinlake.llm.common import documents, held_out
 
 #: Rank file of the tokenizer that packing counts with, in the folder ``TOKENIZER_DIR``.
 RANKS = "byte_bpe_50k.tiktoken"
 #: Rank file for many languages beside it. Both tell the secret scan about 32,000 ordinary words.
 MANY_LANGUAGES = "byte_bpe_multi_50k.tiktoken"
+#: The tokenizer whose tokens are counted, in the same folder.
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def ranks_path() -> str:
@@ -76,3 +78,18 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document."""
     words = secret_scan.ordinary_words(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (RANKS, MANY_LANGUAGES)))
     return secret_scan.scan_secrets(documents(spark, folder), words=words)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
+    return token_counts.count_tokens(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), limit=1024)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with their errors."""
+    return vector_codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit.audit_filters(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
