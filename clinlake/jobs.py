@@ -315,10 +315,14 @@ def silver_patient(spark, root):
 
 
 def merge_patients(spark, root):
-    """One row per patient, merged into the published target; real values win over placeholders."""
+    """One row per patient of the landing, also merged into the published target, where real values win over placeholders.
+
+    The target keeps patients of earlier landings; the result has those of this one alone.
+    """
     c = Context(spark, root)
-    rows = silver.reduce_patients(silver.silver_patient(c.b))
-    return c.store.upsert("patient_target", rows, ["patient_id"], "coalesce").select(*silver.SILVER_PATIENT_COLUMNS)
+    rows = materialize(silver.reduce_patients(silver.silver_patient(c.b)))
+    c.store.upsert("patient_target", rows, ["patient_id"], "coalesce")
+    return silver.merge_patients(None, rows).select(*silver.SILVER_PATIENT_COLUMNS)
 
 
 def silver_encounters(spark, root):

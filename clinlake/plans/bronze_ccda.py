@@ -63,7 +63,11 @@ def ccda_input(docs: DataFrame) -> DataFrame:
 
 
 def ccda_parse(docs: DataFrame) -> DataFrame:
-    """One row per ``.xml`` delivery: status, reason, ids, sections, entries, demographics."""
+    """One row per ``.xml`` delivery: status, reason, ids, sections, entries, demographics.
+
+    Documents are dealt out to all tasks first: few files may hold them, and moving a document
+    costs far less than parsing it.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
 
     _register_parser_by_value()
@@ -71,6 +75,7 @@ def ccda_parse(docs: DataFrame) -> DataFrame:
         "file_name", F.col("load_ts").cast("timestamp_ntz").alias("load_ts"),
         F.md5(F.substring(F.encode(F.coalesce(F.col("doc"), F.lit("")), "UTF-8"), 1, 1024)).alias("head_md5"),
         "doc")
+    src = src.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *DELIVERY)
     return src.mapInArrow(ccda_xml.arrow_parser(to_arrow_schema(PARSED_SCHEMA)), PARSED_SCHEMA)
 
 
@@ -187,6 +192,18 @@ def domain_table(parsed: DataFrame, domain: str) -> DataFrame:
     return rows.select(*cols)
 
 
+def domain_rows(parsed: DataFrame) -> DataFrame:
+    """Rows of all eleven domains in one shape and one pass; columns that a domain lacks are NULL."""
+    rows = with_ids(parsed_only(parsed)).select(*DELIVERY, *_CONTEXT, F.inline(F.concat(*(domain_entries(d) for d in DOMAINS))))
+    measured = F.col("domain").isin("results", "vitals", "functional_status")
+    only = lambda c, test: F.when(test, F.col(c)).alias(c)
+    return rows.select(
+        F.col("domain").alias("record_type"), *DELIVERY, ccda_wall(F.col("start_raw")).alias("start_iso"),
+        F.when(~measured & (F.col("domain") != "immunizations"), ccda_wall(F.col("stop_raw"))).alias("stop_iso"),
+        "code", "code_system", "description", only("value", measured | (F.col("domain") == "social_history")),
+        only("unit", measured | (F.col("domain") == "social_history")), *_CONTEXT)
+
+
 def ccda_narrative_rows(parsed: DataFrame) -> DataFrame:
     """First narrative table of every allergy, plan and social section, one row per body row."""
     rows = F.concat(*(table_entries(d) for d in ccda_xml.NARRATIVE_DOMAINS))

@@ -89,13 +89,17 @@ def of_segment(msgs: DataFrame, seg: str) -> DataFrame:
     return rows.filter(F.col("segment_part") == seg) if "segment_part" in msgs.columns else rows
 
 
-def hl7_messages(lines: DataFrame, keep_load_ts: bool = False) -> DataFrame:
-    """Every input line with its segment type, message control id and the row of its MSH."""
+def hl7_messages(lines: DataFrame, keep_load_ts: bool = False, more: tuple[str, ...] = ()) -> DataFrame:
+    """Every input line with its segment type, message control id and the row of its MSH.
+
+    ``more`` names further columns to keep.
+    """
+    more = (*(["load_ts"] if keep_load_ts else []), *more)
     line = strip_one_cr(F.col("line"))
     base = hl7_input(lines).select(
         "filename", "file_row_number", line.alias("line"),
         F.when(line != "", F.substring_index(line, "|", 1)).alias("segment_type"),
-        *(["load_ts"] if keep_load_ts else []))
+        *more)
     marker = F.when(F.col("segment_type") == "MSH",
                     F.struct(F.col("file_row_number").alias("row"),
                              F.split_part(F.col("line"), F.lit("|"), F.lit(10)).alias("id")))
@@ -103,7 +107,7 @@ def hl7_messages(lines: DataFrame, keep_load_ts: bool = False) -> DataFrame:
     return carried.select(
         "filename", "file_row_number", "segment_type", "line",
         F.col("_msh.id").alias("message_id"), F.col("_msh.row").alias("msh_row_number"),
-        *(["load_ts"] if keep_load_ts else []))
+        *more)
 
 
 def _id_order(left: Column, right: Column) -> Column:

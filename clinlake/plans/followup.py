@@ -15,7 +15,7 @@ from clinlake.functions.times import iso_instant, month_start, utc_instant
 from clinlake.operators.dedup import descending, nulls_last, pick_one
 from clinlake.operators.timejoin import band_pairs_hours, first_at_or_after, hour_index
 from clinlake.plans.bundle import Bronze
-from clinlake.plans.silver import _code_at_start, resolve_master_id
+from clinlake.plans.silver import _code_at_start, on_master_ids, with_own_id
 
 # Words in a care plan's reason or description that mark a follow-up contact.
 FOLLOW_UP_PATTERN = r"(?i)(phone|call|outreach|follow-up|appt)"
@@ -48,33 +48,38 @@ FROM j WHERE rn = 1
 """
 
 
+def notifications_of(b: Bronze, source: str) -> DataFrame:
+    """Discharge notifications of one feed, under the feed's own person ids."""
+    if source == "HL7":
+        evn = (b.hl7_segment("hl7_evn", keep_key=True).filter(F.col("event_type_code").endswith("A03"))
+               .select("filename", "msh_row_number", "patient_id", "event_occurred_tz"))
+        pv1 = b.hl7_segment("hl7_pv1", keep_key=True).select("filename", "msh_row_number", "visit_number")
+        return evn.join(pv1, ["filename", "msh_row_number"]).select(
+            *with_own_id("HL7", F.col("patient_id"), "MPI-HL7-"), F.col("visit_number").alias("encounter_id"),
+            F.col("event_occurred_tz").alias("notif_ts"), F.lit("HL7_A03").alias("notif_type"))
+    return b.ccda_domain("plan_of_care").select(
+        *with_own_id("CCDA", F.col("patient_id")), _code_at_start(F.col("code"), F.col("start_iso")).alias("encounter_id"),
+        utc_instant(F.col("start_iso")).alias("notif_ts"), F.lit("CCDA_DISCHARGE_INST").alias("notif_type"))
+
+
 def discharge_notifications(b: Bronze, xwalk: DataFrame) -> DataFrame:
-    evn = (b.hl7_segment("hl7_evn", keep_key=True).filter(F.col("event_type_code").endswith("A03"))
-           .select("filename", "msh_row_number", "patient_id", "event_occurred_tz"))
-    pv1 = b.hl7_segment("hl7_pv1", keep_key=True).select("filename", "msh_row_number", "visit_number")
-    j = evn.join(pv1, ["filename", "msh_row_number"])
-    hl7 = resolve_master_id(j.select(F.col("patient_id").alias("_pid"), F.col("visit_number").alias("encounter_id"),
-                                     F.col("event_occurred_tz").alias("notif_ts")),
-                            xwalk, "_pid", "HL7", "MPI-HL7-").select(
-        "mpi_id", "encounter_id", "notif_ts", F.lit("HL7").alias("source_system"), F.lit("HL7_A03").alias("notif_type"))
-    plan = b.ccda_domain("plan_of_care").select(
-        F.col("patient_id").alias("_pid"), _code_at_start(F.col("code"), F.col("start_iso")).alias("encounter_id"),
-        utc_instant(F.col("start_iso")).alias("notif_ts"))
-    ccda = resolve_master_id(plan, xwalk, "_pid", "CCDA", None).select(
-        "mpi_id", "encounter_id", "notif_ts", F.lit("CCDA").alias("source_system"),
-        F.lit("CCDA_DISCHARGE_INST").alias("notif_type"))
-    return hl7.unionByName(ccda)
+    records = notifications_of(b, "HL7").unionByName(notifications_of(b, "CCDA"))
+    return on_master_ids(records, xwalk).select("mpi_id", "encounter_id", "notif_ts", "source_system", "notif_type")
 
 
-def post_discharge_contacts(b: Bronze, xwalk: DataFrame) -> DataFrame:
-    cp = b.csv("careplans").withColumn("contact_ts", iso_instant(F.col("start"))).filter(
-        F.col("contact_ts").isNotNull())
+def care_plan_contacts(b: Bronze) -> DataFrame:
+    """Care plans as contacts, under the extracts' own person ids."""
     reason = F.coalesce(blank_to_null(F.col("reasondescription")), F.col("description"))
-    typed = cp.select(F.col("patient").alias("_pid"), F.col("encounter").alias("encounter_id"), "contact_ts",
-                      F.when(F.coalesce(reason, F.lit("")).rlike(FOLLOW_UP_PATTERN), "FOLLOW_UP").otherwise(
-                          "OTHER").alias("contact_type"))
-    return resolve_master_id(typed, xwalk, "_pid", "CSV", "MPI-CSV-").select(
-        "mpi_id", "encounter_id", "contact_ts", "contact_type", F.lit("CSV").alias("source_system"))
+    follow_up = F.coalesce(reason, F.lit("")).rlike(FOLLOW_UP_PATTERN)
+    return b.csv("careplans").select(
+        *with_own_id("CSV", F.col("patient"), "MPI-CSV-"), F.col("encounter").alias("encounter_id"),
+        iso_instant(F.col("start")).alias("contact_ts"), F.when(follow_up, "FOLLOW_UP").otherwise("OTHER").alias("contact_type")
+    ).filter(F.col("contact_ts").isNotNull())
+
+
+def post_discharge_contacts(b: Bronze, xwalk: DataFrame) -> DataFrame:
+    return on_master_ids(care_plan_contacts(b), xwalk).select(
+        "mpi_id", "encounter_id", "contact_ts", "contact_type", "source_system")
 
 
 def first_contact(notifs: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -40,24 +40,30 @@ def conform_columns(df: DataFrame, wanted: dict[str, str]) -> DataFrame:
 
 # -- patient crosswalk -------------------------------------------------------------
 
-def patient_records(b: Bronze) -> DataFrame:
-    """Person records of all three feeds in one shape."""
-    csv = b.csv("patients").select(
-        F.lit("CSV").alias("source"), blank_to_null(F.col("id")).alias("id"), F.col("first").alias("first_name"),
-        F.col("last").alias("last_name"), F.to_date(csv_wall(F.col("birthdate"))).alias("dob"),
-        F.col("gender").alias("sex"), "city", "state")
-    hl7 = b.hl7_segment("hl7_pid").select(
-        F.lit("HL7").alias("source"), blank_to_null(F.col("patient_id")).alias("id"), "first_name", "last_name",
-        F.col("dob_date").alias("dob"), "sex", "city", "state")
+def people_of(b: Bronze, source: str) -> DataFrame:
+    """Person records of one feed."""
+    if source == "CSV":
+        return b.csv("patients").select(
+            F.lit("CSV").alias("source"), blank_to_null(F.col("id")).alias("id"), F.col("first").alias("first_name"),
+            F.col("last").alias("last_name"), F.to_date(csv_wall(F.col("birthdate"))).alias("dob"),
+            F.col("gender").alias("sex"), "city", "state")
+    if source == "HL7":
+        return b.hl7_segment("hl7_pid").select(
+            F.lit("HL7").alias("source"), blank_to_null(F.col("patient_id")).alias("id"), "first_name", "last_name",
+            F.col("dob_date").alias("dob"), "sex", "city", "state")
     demo = b.ccda_demographics.alias("d").join(
         b.ccda_identifiers.alias("i"),
         (F.col("d.doc_id") == F.col("i.file_name")) & (F.col("d.load_ts") == F.col("i.load_ts")))
-    ccda = demo.select(
+    return demo.select(
         F.lit("CCDA").alias("source"), blank_to_null(F.col("i.patient_id")).alias("id"),
         F.col("d.given_name").alias("first_name"), F.col("d.family_name").alias("last_name"),
         F.col("d.date_of_birth").alias("dob"), F.col("d.gender_code").alias("sex"),
         F.col("d.city").alias("city"), F.col("d.state").alias("state"))
-    return csv.unionByName(hl7).unionByName(ccda)
+
+
+def patient_records(b: Bronze) -> DataFrame:
+    """Person records of all three feeds in one shape."""
+    return people_of(b, "CSV").unionByName(people_of(b, "HL7")).unionByName(people_of(b, "CCDA"))
 
 
 # Reference SQL (DuckDB) for the patient crosswalk over a view ``patient_records``
@@ -95,7 +101,11 @@ def patient_crosswalk(b: Bronze) -> DataFrame:
 
     Records missing any key part stay separate, one master row per (source, id).
     """
-    r = patient_records(b)
+    return link_people(patient_records(b))
+
+
+def link_people(r: DataFrame) -> DataFrame:
+    """The crosswalk of person records; repeated records change nothing."""
     kf, kl, ks = (F.upper(F.trim(F.col(c))) for c in ("first_name", "last_name", "sex"))
     complete = (blank_to_null(kf).isNotNull() & blank_to_null(kl).isNotNull() & F.col("dob").isNotNull()
                 & blank_to_null(ks).isNotNull())
@@ -134,6 +144,24 @@ def resolve_master_id(df: DataFrame, xwalk: DataFrame, id_col: str, source: str,
         "_xid", "_mpi")
 
 
+def with_own_id(source: str, raw_id: Column, prefix: str | None = None) -> list[Column]:
+    """A record's source and person, and the id that stands for the person while it is linked to no master id."""
+    return [F.lit(source).alias("source_system"), raw_id.alias("person_id"),
+            source_fallback_id(F.lit(None), raw_id, prefix).alias("own_id")]
+
+
+def on_master_ids(records: DataFrame, xwalk: DataFrame) -> DataFrame:
+    """Records of any feeds (see :func:`with_own_id`) with ``mpi_id`` in place of their source's ids.
+
+    As in :func:`resolve_master_id`, the smallest of an id's master ids stands for all.
+    """
+    ids = [F.struct(F.lit(s).alias("_source"), F.col(f"{s.lower()}_patient_id").alias("_id")) for s in SOURCE_ORDER]
+    links = xwalk.select(F.col("mpi_id").alias("_mpi"), F.inline(F.array(*ids))).filter(F.col("_id").isNotNull())
+    links = links.groupBy("_source", "_id").agg(F.min("_mpi").alias("_mpi"))
+    linked = records.join(links, (F.col("source_system") == F.col("_source")) & (F.col("person_id") == F.col("_id")), "left")
+    return linked.withColumn("mpi_id", F.coalesce("_mpi", "own_id")).drop("_source", "_id", "_mpi", "person_id", "own_id")
+
+
 def patient_dim(b: Bronze, xwalk: DataFrame | None = None) -> DataFrame:
     """Master patients with demographics from their first CSV record when linked to one."""
     xwalk = xwalk if xwalk is not None else patient_crosswalk(b)
@@ -386,32 +414,37 @@ def _code_at_start(code: Column, start: Column) -> Column:
     return F.when(start.isNotNull(), F.concat(F.coalesce(code, F.lit("")), F.lit(":"), _ts_text(start)))
 
 
+ENCOUNTER_UNION_COLUMNS = ["mpi_id", "encounter_id", "source_system", "encounter_class", "admit_ts", "discharge_ts",
+                           "facility_id", "provider_id", "payer_id"]
+
+
+def encounters_of(b: Bronze, source: str) -> DataFrame:
+    """Encounters of one feed as instants, under the feed's own person ids."""
+    none = F.lit(None).cast("string")
+    if source == "CSV":
+        return b.csv("encounters").select(
+            *with_own_id("CSV", F.col("patient")), F.col("id").alias("encounter_id"),
+            F.col("encounterclass").alias("encounter_class"), iso_instant(F.col("start")).alias("admit_ts"),
+            iso_instant(F.col("stop")).alias("discharge_ts"), F.col("organization").alias("facility_id"),
+            F.col("provider").alias("provider_id"), F.col("payer").alias("payer_id"))
+    if source == "HL7":
+        return b.hl7_segment("hl7_pv1").select(
+            *with_own_id("HL7", F.col("patient_id"), "MPI-HL7-"), F.col("visit_number").alias("encounter_id"),
+            F.col("patient_class").alias("encounter_class"), F.col("admit_dt_tz").alias("admit_ts"),
+            F.col("discharge_dt_tz").alias("discharge_ts"), F.col("loc_facility").alias("facility_id"),
+            F.col("attending_id").alias("provider_id"), none.alias("payer_id"))
+    return b.ccda_domain("encounters").select(
+        *with_own_id("CCDA", F.col("patient_id")), _code_at_start(F.col("code"), F.col("start_iso")).alias("encounter_id"),
+        none.alias("encounter_class"), utc_instant(F.col("start_iso")).alias("admit_ts"),
+        utc_instant(F.col("stop_iso")).alias("discharge_ts"), none.alias("facility_id"), none.alias("provider_id"),
+        none.alias("payer_id"))
+
+
 def encounter_union(b: Bronze, xwalk: DataFrame | None = None) -> DataFrame:
     """Encounters on master patient ids as instants, with source facility, provider and payer ids."""
     xwalk = xwalk if xwalk is not None else patient_crosswalk(b)
-    e = b.csv("encounters").select(
-        F.col("id").alias("encounter_id"), F.col("patient").alias("_pid"), F.lit("CSV").alias("source_system"),
-        F.col("encounterclass").alias("encounter_class"), iso_instant(F.col("start")).alias("admit_ts"),
-        iso_instant(F.col("stop")).alias("discharge_ts"), F.col("organization").alias("facility_id"),
-        F.col("provider").alias("provider_id"), F.col("payer").alias("payer_id"))
-    csv = resolve_master_id(e, xwalk, "_pid", "CSV", None)
-    p = b.hl7_segment("hl7_pv1").select(
-        F.col("visit_number").alias("encounter_id"), F.col("patient_id").alias("_pid"),
-        F.lit("HL7").alias("source_system"), F.col("patient_class").alias("encounter_class"),
-        F.col("admit_dt_tz").alias("admit_ts"), F.col("discharge_dt_tz").alias("discharge_ts"),
-        F.col("loc_facility").alias("facility_id"), F.col("attending_id").alias("provider_id"),
-        F.lit(None).cast("string").alias("payer_id"))
-    hl7 = resolve_master_id(p, xwalk, "_pid", "HL7", "MPI-HL7-")
-    c = b.ccda_domain("encounters").select(
-        _code_at_start(F.col("code"), F.col("start_iso")).alias("encounter_id"), F.col("patient_id").alias("_pid"),
-        F.lit("CCDA").alias("source_system"), F.lit(None).cast("string").alias("encounter_class"),
-        utc_instant(F.col("start_iso")).alias("admit_ts"), utc_instant(F.col("stop_iso")).alias("discharge_ts"),
-        F.lit(None).cast("string").alias("facility_id"), F.lit(None).cast("string").alias("provider_id"),
-        F.lit(None).cast("string").alias("payer_id"))
-    ccda = resolve_master_id(c, xwalk, "_pid", "CCDA", None)
-    cols = ["mpi_id", "encounter_id", "source_system", "encounter_class", "admit_ts", "discharge_ts", "facility_id",
-            "provider_id", "payer_id"]
-    return csv.select(cols).unionByName(hl7.select(cols)).unionByName(ccda.select(cols))
+    records = encounters_of(b, "CSV").unionByName(encounters_of(b, "HL7")).unionByName(encounters_of(b, "CCDA"))
+    return on_master_ids(records, xwalk).select(ENCOUNTER_UNION_COLUMNS)
 
 
 # -- allergies ------------------------------------------------------------------------
