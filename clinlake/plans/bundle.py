@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinlake.plans import bronze_ccda, bronze_csv
@@ -13,6 +15,22 @@ from clinlake.session import run_dir
 from clinlake.sources.landing import Landing
 
 
+_copies: list[str] = []
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end what :func:`materialize` wrote inside it, for jobs whose result lies elsewhere by then."""
+    before = len(_copies)
+    try:
+        yield
+    finally:
+        for text in _copies[before:]:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(text)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        del _copies[before:]
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back from there.
 
@@ -22,6 +40,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     of HL7 lines) each reader touches only its own partition.
     """
     path = run_dir(df.sparkSession, "materialized")
+    _copies.append(path)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(partition_by)

@@ -48,18 +48,18 @@ FROM j WHERE rn = 1
 """
 
 
-def notifications_of(b: Bronze, source: str) -> DataFrame:
-    """Discharge notifications of one feed, under the feed's own person ids."""
+def notifications_of(b: Bronze, source: str, *more: str) -> DataFrame:
+    """Discharge notifications of one feed, under the feed's own person ids, with ``more`` of its columns."""
     if source == "HL7":
         evn = (b.hl7_segment("hl7_evn", keep_key=True).filter(F.col("event_type_code").endswith("A03"))
                .select("filename", "msh_row_number", "patient_id", "event_occurred_tz"))
         pv1 = b.hl7_segment("hl7_pv1", keep_key=True).select("filename", "msh_row_number", "visit_number")
         return evn.join(pv1, ["filename", "msh_row_number"]).select(
             *with_own_id("HL7", F.col("patient_id"), "MPI-HL7-"), F.col("visit_number").alias("encounter_id"),
-            F.col("event_occurred_tz").alias("notif_ts"), F.lit("HL7_A03").alias("notif_type"))
+            F.col("event_occurred_tz").alias("notif_ts"), F.lit("HL7_A03").alias("notif_type"), *more)
     return b.ccda_domain("plan_of_care").select(
         *with_own_id("CCDA", F.col("patient_id")), _code_at_start(F.col("code"), F.col("start_iso")).alias("encounter_id"),
-        utc_instant(F.col("start_iso")).alias("notif_ts"), F.lit("CCDA_DISCHARGE_INST").alias("notif_type"))
+        utc_instant(F.col("start_iso")).alias("notif_ts"), F.lit("CCDA_DISCHARGE_INST").alias("notif_type"), *more)
 
 
 def discharge_notifications(b: Bronze, xwalk: DataFrame) -> DataFrame:

@@ -40,17 +40,17 @@ def conform_columns(df: DataFrame, wanted: dict[str, str]) -> DataFrame:
 
 # -- patient crosswalk -------------------------------------------------------------
 
-def people_of(b: Bronze, source: str) -> DataFrame:
-    """Person records of one feed."""
+def people_of(b: Bronze, source: str, *more: str) -> DataFrame:
+    """Person records of one feed, with ``more`` of its columns, such as the file's name."""
     if source == "CSV":
         return b.csv("patients").select(
             F.lit("CSV").alias("source"), blank_to_null(F.col("id")).alias("id"), F.col("first").alias("first_name"),
             F.col("last").alias("last_name"), F.to_date(csv_wall(F.col("birthdate"))).alias("dob"),
-            F.col("gender").alias("sex"), "city", "state")
+            F.col("gender").alias("sex"), "city", "state", *more)
     if source == "HL7":
         return b.hl7_segment("hl7_pid").select(
             F.lit("HL7").alias("source"), blank_to_null(F.col("patient_id")).alias("id"), "first_name", "last_name",
-            F.col("dob_date").alias("dob"), "sex", "city", "state")
+            F.col("dob_date").alias("dob"), "sex", "city", "state", *more)
     demo = b.ccda_demographics.alias("d").join(
         b.ccda_identifiers.alias("i"),
         (F.col("d.doc_id") == F.col("i.file_name")) & (F.col("d.load_ts") == F.col("i.load_ts")))
@@ -58,7 +58,7 @@ def people_of(b: Bronze, source: str) -> DataFrame:
         F.lit("CCDA").alias("source"), blank_to_null(F.col("i.patient_id")).alias("id"),
         F.col("d.given_name").alias("first_name"), F.col("d.family_name").alias("last_name"),
         F.col("d.date_of_birth").alias("dob"), F.col("d.gender_code").alias("sex"),
-        F.col("d.city").alias("city"), F.col("d.state").alias("state"))
+        F.col("d.city").alias("city"), F.col("d.state").alias("state"), *more)
 
 
 def patient_records(b: Bronze) -> DataFrame:
@@ -418,26 +418,26 @@ ENCOUNTER_UNION_COLUMNS = ["mpi_id", "encounter_id", "source_system", "encounter
                            "facility_id", "provider_id", "payer_id"]
 
 
-def encounters_of(b: Bronze, source: str) -> DataFrame:
-    """Encounters of one feed as instants, under the feed's own person ids."""
+def encounters_of(b: Bronze, source: str, *more: str) -> DataFrame:
+    """Encounters of one feed as instants, under the feed's own person ids, with ``more`` of its columns."""
     none = F.lit(None).cast("string")
     if source == "CSV":
         return b.csv("encounters").select(
             *with_own_id("CSV", F.col("patient")), F.col("id").alias("encounter_id"),
             F.col("encounterclass").alias("encounter_class"), iso_instant(F.col("start")).alias("admit_ts"),
             iso_instant(F.col("stop")).alias("discharge_ts"), F.col("organization").alias("facility_id"),
-            F.col("provider").alias("provider_id"), F.col("payer").alias("payer_id"))
+            F.col("provider").alias("provider_id"), F.col("payer").alias("payer_id"), *more)
     if source == "HL7":
         return b.hl7_segment("hl7_pv1").select(
             *with_own_id("HL7", F.col("patient_id"), "MPI-HL7-"), F.col("visit_number").alias("encounter_id"),
             F.col("patient_class").alias("encounter_class"), F.col("admit_dt_tz").alias("admit_ts"),
             F.col("discharge_dt_tz").alias("discharge_ts"), F.col("loc_facility").alias("facility_id"),
-            F.col("attending_id").alias("provider_id"), none.alias("payer_id"))
+            F.col("attending_id").alias("provider_id"), none.alias("payer_id"), *more)
     return b.ccda_domain("encounters").select(
         *with_own_id("CCDA", F.col("patient_id")), _code_at_start(F.col("code"), F.col("start_iso")).alias("encounter_id"),
         none.alias("encounter_class"), utc_instant(F.col("start_iso")).alias("admit_ts"),
         utc_instant(F.col("stop_iso")).alias("discharge_ts"), none.alias("facility_id"), none.alias("provider_id"),
-        none.alias("payer_id"))
+        none.alias("payer_id"), *more)
 
 
 def encounter_union(b: Bronze, xwalk: DataFrame | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from clinlake.jobs import ADE_AS_OF, FOLLOWUP_AS_OF, Context
 from clinlake.plans import ade, bronze_ccda, bronze_csv, followup, immunization, med_errors, readmission, silver
 from clinlake.plans.bronze_hl7 import SEGMENT_TABLES, HL7Bronze, hl7_messages, hl7_patient_ids
-from clinlake.sources.landing import Landing
 from clinlake.sources.sinks import TableStore, landing_store, replace_by_file
 from clinlake.streaming import jobs as streaming
 
@@ -201,38 +200,32 @@ def ccda_file_stream(spark: SparkSession, root: str) -> DataFrame:
     return streaming.stream_ccda_files(spark, f"{root.rstrip('/')}/ccda_docs.parquet", target, ckpt)
 
 
+def _ccda_domains(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    target, ckpt = _stream_dirs(spark, root, "ccda_domains")
+    return streaming.stream_ccda_domains(spark, f"{root.rstrip('/')}/ccda_docs.parquet", target, ckpt)
+
+
 def ccda_silver_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Parse newly landed C-CDA deliveries and publish the domain tables, then the manifest.
+    """Parse newly landed C-CDA deliveries into the domain tables; returns the manifest of all deliveries."""
+    return _ccda_domains(spark, root)[1]
+
+
+def ccda_domain_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Parse newly landed C-CDA deliveries; returns the entries of all domain tables, each file's latest delivery only."""
+    return _ccda_domains(spark, root)[0]
 
-    Each domain table holds the rows of every file's latest parsed delivery.
+
+def followup_event_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Take in what is new in the three feeds and publish the follow-up event tables; returns their events.
+
+    Events carry the master id that their patient has by now, see :func:`clinlake.streaming.jobs.stream_followup_events`.
     """
-    target, ckpt = _stream_dirs(spark, root, "ccda_parsed")
-    tables = streaming.stream_ccda_silver(spark, f"{root.rstrip('/')}/ccda_docs.parquet", target, ckpt)
-    store, manifest = landing_store(spark, root), tables.pop("manifest")
-    for domain, rows in tables.items():
-        store.overwrite(f"ccda_stream_{domain}", rows)
-    return store.overwrite("ccda_stream_manifest", manifest)
-
-
-def silver_events_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Land HL7 and CSV lines as they arrive, then append the follow-up silver events
-    (encounters, notifications, contacts) derived from everything landed so far."""
-    hl7_target, hl7_ckpt = _stream_dirs(spark, root, "events_hl7")
-    csv_target, csv_ckpt = _stream_dirs(spark, root, "events_csv")
-    r = root.rstrip("/")
-    hl7_schema = "filename string, file_row_number bigint, line string, load_ts timestamp_ntz"
-    csv_schema = "raw_line string, src_filename string, src_row_number bigint"
-    streaming.run_available(streaming.stream_table(spark, f"{r}/hl7_lines.parquet", hl7_schema), hl7_target, hl7_ckpt)
-    streaming.run_available(streaming.stream_table(spark, f"{r}/csv_lines.parquet", csv_schema), csv_target, csv_ckpt)
-
-    landed = Landing(spark, r, tables={"hl7_lines": streaming.read_batches(spark, hl7_target, hl7_schema),
-                                       "csv_lines": streaming.read_batches(spark, csv_target, csv_schema)})
-    ctx = Context(spark, r, landing=landed)
-    enc = ctx.encounter_union.withColumn("event", F.lit("encounter"))
-    notif = ctx.notifications.withColumn("event", F.lit("notification"))
-    cont = ctx.contacts.withColumn("event", F.lit("contact"))
-    return (enc.select("event", "mpi_id", "encounter_id", "source_system", F.col("admit_ts").alias("event_ts"))
-            .unionByName(notif.select("event", "mpi_id", "encounter_id", "source_system",
-                                      F.col("notif_ts").alias("event_ts")))
-            .unionByName(cont.select("event", "mpi_id", "encounter_id", "source_system",
-                                     F.col("contact_ts").alias("event_ts"))))
+    store = landing_store(spark, root)
+    tables = streaming.stream_followup_events(spark, root.rstrip("/"), f"{store.root}/stream/followup_events")
+    out = None
+    for name, time, kind in (("encounter_union", "admit_ts", "encounter_class"), ("discharge_notifications", "notif_ts", "notif_type"),
+                             ("post_discharge_contacts", "contact_ts", "contact_type")):
+        rows = store.overwrite(f"live_{name}", tables[name]).select(
+            F.lit(name).alias("event_table"), "mpi_id", "encounter_id", F.col(time).alias("event_ts"), F.col(kind).alias("event_type"), "source_system")
+        out = rows if out is None else out.unionByName(rows)
+    return out
