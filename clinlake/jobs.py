@@ -9,12 +9,15 @@ others read are published in the landing's :class:`~clinlake.sources.sinks.Table
 
 from __future__ import annotations
 
+import os
+import secrets
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.plans import ade, bronze_ccda, bronze_csv, followup, immunization, med_errors, quality, readmission, silver
+from clinlake.plans import (ade, bronze_ccda, bronze_csv, census, followup, immunization, matching, med_errors, quality,
+                            quarantine, readmission, research, risk, silver)
 from clinlake.plans.bundle import Bronze, materialize
 from clinlake.sources.landing import Landing
 from clinlake.sources.sinks import TableStore, landing_store
@@ -366,6 +369,29 @@ def immunization_union(spark, root):
     return Context(spark, root).immunizations
 
 
+def patient_match_candidates(spark, root):
+    """Pairs of master patients that may be one person, for review of the patient map."""
+    return matching.match_candidates(Context(spark, root).xwalk)
+
+
+def facility_daily_census(spark, root):
+    """Inpatients present, admitted and discharged per facility and day."""
+    return census.facility_daily_census(Context(spark, root).encounter_union)
+
+
+def research_encounters(spark, root):
+    """Encounters without anything that identifies a patient, under the secret in RESEARCH_SECRET or one made for this run."""
+    c = Context(spark, root)
+    return research.research_encounters(c.encounter_union, silver.patient_dim(c.b, c.xwalk), os.environ.get("RESEARCH_SECRET") or secrets.token_hex(32))
+
+
+def landing_quarantine(spark, root):
+    """Malformed lines and rejected documents of the three feeds with the reason; published for repair."""
+    c = Context(spark, root)
+    rows = quarantine.landing_quarantine(c.landing.csv_lines, c.landing.hl7_lines, c.landing.ccda_docs, bronze_ccda.ccda_manifest(c.b.ccda_parsed))
+    return c.store.overwrite("landing_quarantine", rows)
+
+
 # -- readmission ---------------------------------------------------------------------------
 
 def next_admissions(spark, root, days: int = 30):
@@ -380,6 +406,12 @@ def fact_readmission(spark, root, days: int = 30):
     return c.store.overwrite("fact_readmission", readmission.fact_readmission(c.silver_encounters, days))
 
 
+def readmission_risk(spark, root):
+    """Probability of a readmission within 30 days for every discharge, learned from past ones."""
+    c = Context(spark, root)
+    return risk.readmission_risk(materialize(readmission.fact_readmission(c.silver_encounters)), c.silver_encounters)
+
+
 def dim_patient_readmission(spark, root):
     """Patients of the readmission fact with name, gender and birth date parts."""
     c = Context(spark, root)
