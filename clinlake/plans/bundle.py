@@ -50,6 +50,11 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return back.select(*df.columns)
 
 
+def lines_by_kind(lines: DataFrame) -> DataFrame:
+    """Extract lines written once, in a partition per kind, for jobs that read many kinds."""
+    return materialize(lines.withColumn("kind", bronze_csv.extract_kind(F.col("src_filename"))), partition_by="kind")
+
+
 class Bronze:
     """Lazy bronze DataFrames of a :class:`Landing`; nothing runs until an action."""
 
@@ -87,3 +92,19 @@ class Bronze:
     @cached_property
     def ccda_demographics(self) -> DataFrame:
         return bronze_ccda.ccda_demographics(self.ccda_parsed)
+
+
+class BuiltBronze(Bronze):
+    """Bronze tables of a landing, read from ``tables`` (by name) as soon as they are there."""
+
+    def __init__(self, landing: Landing, tables: dict[str, DataFrame]):
+        super().__init__(landing)
+        self.tables = tables
+
+    def csv(self, kind: str) -> DataFrame:
+        built = self.tables.get(f"csv_{kind}")
+        return super().csv(kind) if built is None else built
+
+    def ccda_domain(self, domain: str) -> DataFrame:
+        built = self.tables.get(f"ccda_{domain}")
+        return super().ccda_domain(domain) if built is None else built

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clinlake.jobs import ADE_AS_OF, FOLLOWUP_AS_OF, Context
 from clinlake.plans import ade, bronze_ccda, bronze_csv, followup, immunization, med_errors, readmission, silver
 from clinlake.plans.bronze_hl7 import SEGMENT_TABLES, HL7Bronze, hl7_messages, hl7_patient_ids
+from clinlake.plans.bundle import BuiltBronze, lines_by_kind, temporary_copies
 from clinlake.sources.sinks import TableStore, landing_store, replace_by_file
 from clinlake.streaming import jobs as streaming
 
@@ -29,15 +30,15 @@ def csv_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     and publish the per-file load report."""
     ctx = Context(spark, root)
     store = landing_store(spark, root)
-    lines = ctx.landing.csv_lines
-    kinds = lines.select(bronze_csv.extract_kind(F.col("src_filename")).alias("k")).distinct()
-    present = {r.k for r in kinds.collect()}
-    for kind in bronze_csv.CSV_COLUMNS:
-        rows = bronze_csv.parse_csv_table(lines, kind)
-        files = bronze_csv.lines_of_kind(lines, kind).select("src_filename").distinct()
-        if kind in present or not store.exists(f"csv_{kind}"):
-            _replace_files(store, f"csv_{kind}", rows, files, "src_filename")
-    return store.overwrite("csv_load_report", bronze_csv.csv_load_report(lines))
+    with temporary_copies(spark):
+        lines = lines_by_kind(ctx.landing.csv_lines)
+        present = {r.kind for r in lines.select("kind").distinct().collect()}
+        for kind in bronze_csv.CSV_COLUMNS:
+            own = lines.where(F.col("kind") == kind)
+            files = own.select("src_filename").distinct()
+            if kind in present or not store.exists(f"csv_{kind}"):
+                _replace_files(store, f"csv_{kind}", bronze_csv.parse_csv_table(own, kind), files, "src_filename")
+        return store.overwrite("csv_load_report", bronze_csv.csv_load_report(lines))
 
 
 def hl7_bronze_load(spark: SparkSession, root: str) -> DataFrame:
@@ -181,6 +182,71 @@ def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+# -- the whole lake ---------------------------------------------------------------------------------
+
+def full_lake_build(spark: SparkSession, root: str, followup_hours: int = 168, error_hours: int = 48) -> DataFrame:
+    """Build every bronze, silver and gold table in one run; returns the catalogue ``(table_name, layer, row_count)``.
+
+    Each table is built once, after those it is made from, and read back from storage by the later ones. A further
+    run replaces all of them. Raw text is split and parsed once per feed.
+    """
+    store = TableStore(spark, f"{landing_store(spark, root).root}/lake")
+    tables: dict[str, DataFrame] = {}
+    catalogue = []
+
+    def build(layer: str, name: str, rows: DataFrame) -> DataFrame:
+        tables[name] = store.overwrite(name, rows)
+        catalogue.append((name, layer, tables[name].count()))
+        return tables[name]
+
+    with temporary_copies(spark):
+        ctx = Context(spark, root)
+        b = ctx.b = BuiltBronze(ctx.landing, tables)
+        lines = lines_by_kind(ctx.landing.csv_lines)
+        for kind in bronze_csv.CSV_COLUMNS:
+            build("bronze", f"csv_{kind}", bronze_csv.parse_csv_table(lines.where(F.col("kind") == kind), kind))
+        build("bronze", "hl7_messages", b.hl7.messages.drop("segment_part"))
+        for name in SEGMENT_TABLES:
+            build("bronze", name, b.hl7_segment(name))
+        build("bronze", "ccda_manifest", bronze_ccda.ccda_manifest(b.ccda_parsed))
+        build("bronze", "ccda_demographics", b.ccda_demographics)
+        for domain in bronze_ccda.DOMAINS:
+            build("bronze", f"ccda_{domain}", b.ccda_domain(domain))
+
+        # What the context would compute for a job is taken from the tables as they are built.
+        ctx.xwalk = build("silver", "patient_crosswalk", silver.patient_crosswalk(b))
+        build("silver", "provider_crosswalk", silver.provider_crosswalk(b))
+        build("silver", "facility_crosswalk", silver.facility_crosswalk(b))
+        build("silver", "payer_crosswalk", silver.payer_crosswalk(b))
+        patients = build("silver", "silver_patient", silver.silver_patient(b))
+        ctx.silver_encounters = build("silver", "silver_encounters", silver.silver_encounters(b))
+        ctx.encounter_union = build("silver", "encounter_union", silver.encounter_union(b, ctx.xwalk))
+        ctx.silver_allergy = build("silver", "silver_allergy", silver.silver_allergy(b, ctx.xwalk))
+        build("silver", "allergen_code_normalization", silver.allergen_code_normalization(b, ctx.landing.allergen_codes))
+        doses = build("silver", "immunization_union", silver.immunization_union(b))
+        ctx.notifications = build("silver", "discharge_notifications", followup.discharge_notifications(b, ctx.xwalk))
+        ctx.contacts = build("silver", "post_discharge_contacts", followup.post_discharge_contacts(b, ctx.xwalk))
+
+        fact = build("gold", "fact_readmission", readmission.fact_readmission(ctx.silver_encounters))
+        build("gold", "dim_patient_readmission", readmission.dim_patient_readmission(patients, fact))
+        flags = build("gold", "followup_flags", ctx.followup_flags(followup_hours))
+        build("gold", "followup_monthly", followup.followup_monthly(flags, ctx.encounter_union))
+        events = build("gold", "ade_events", ade.ade_events(ctx.silver_allergy))
+        build("gold", "ade_rate_monthly", ade.ade_rate_monthly(ade.ade_monthly(events, ctx.silver_allergy)))
+        build("gold", "ade_patient_history", ade.ade_patient_history(events, ADE_AS_OF))
+        ctx.errors_dedup = build("gold", "medical_errors_dedup", med_errors.medical_errors_dedup(ctx.errors))
+        monthly = build("gold", "errors_monthly", med_errors.errors_monthly(med_errors.errors_enriched(ctx.errors_linked(error_hours))))
+        encounters = ctx.encounters_unified
+        build("gold", "errors_per_members", med_errors.errors_per_members(monthly, med_errors.members_monthly(encounters)))
+        build("gold", "errors_per_encounters", med_errors.errors_per_encounters(monthly, med_errors.admissions_monthly(encounters)))
+        vaccines = build("gold", "dim_vaccine", immunization.dim_vaccine(doses))
+        build("gold", "dim_date", immunization.dim_date(doses))
+        build("gold", "dim_location", immunization.dim_location(doses))
+        given = immunization.immunization_enriched(doses, vaccines)
+        build("gold", "immunization_coverage", immunization.immunization_coverage(immunization.coverage_month(given), immunization.coverage_to_date(given)))
+    return store.overwrite("catalogue", spark.createDataFrame(catalogue, "table_name string, layer string, row_count bigint"))
+
+
 # -- streaming ------------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
