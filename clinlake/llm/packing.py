@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ BLOCK_PIECES = 50_000
 #: How byte-pair encodings of this family divide text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Unbroken runs of white space or of anything else are encoded in parts of so many characters: the splitter's
+#: stack and the time for merging grow with a run's length.
+RUN = re.compile(r"(\s{10000}|\S{10000})")
+
 
 def sequence_cost(capacity: int) -> float:
     """Training cost of a sequence, in tokens: linear work, attention that grows with the square, and a fixed part."""
@@ -74,7 +79,7 @@ def pieces(text: str | None, encoding: tiktoken.Encoding, longest: int) -> list[
 
     A part ends earlier where its last token ends inside a character.
     """
-    tokens = encoding.encode_ordinary(text or "")
+    tokens = [token for part in RUN.split(text or "") for token in encoding.encode_ordinary(part)]
     if len(tokens) <= longest:
         return [(0, len(text), len(tokens))] if tokens else []
     inside = lambda i: 0x80 <= encoding.decode_single_token_bytes(tokens[i])[0] < 0xC0
