@@ -26,7 +26,7 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ga ge ka ke la le lo ma me mo na
              "cyrillic": "ба бе во га да де до жа за ка ко ла ле ма ми на не по ра ро са се та те".split()}
 #: More given names to find, by gender. Surrogates are not drawn from them.
 KNOWN = {
-    "f": """Jennifer Patricia Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna
+    "f": """Jane Jean Ellen Louise Lynn Kate Mae Alice Helen Ruth Rose Jennifer Patricia Linda Elizabeth Barbara Susan Jessica Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly Emily Donna
     Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Shirley Brenda Pamela Nicole Samantha
     Katherine Catherine Christine Debra Rachel Carolyn Janet Olivia Heather Diane Julie Joyce Victoria Kelly Christina Joan Evelyn Judith
     Andrea Hannah Megan Cheryl Jacqueline Martha Teresa Gloria Ann Anne Sara Madison Janice Kathryn Abigail Sophia Isabella Charlotte
@@ -47,40 +47,68 @@ _GENDER = {name.lower(): ("cyrillic" if "а" <= name[-1] <= "я" else "latin", g
 _GENDER |= {name.lower(): key for key, names in GIVEN.items() for name in names}
 _NAMES = {n for names in (*GIVEN.values(), *KNOWN.values()) for name in names for n in (name, name.upper())}
 
-EMAIL = re.compile(r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+")
+#: What may stand before the @ of an address, read backwards, and behind it.
+LOCAL, DOMAIN = re.compile(r"\w[\w.+-]*"), re.compile(r"\w[\w-]*(?:\.\w[\w-]*)+")
 NUMBER = re.compile(r"(?<![\w.+])(?:(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?!\.?\d)|(?P<card>\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
                     r"|(?P<phone>(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|\+\d{8,15}"
                     r"|\+\d{1,3}(?:[ .-]?\(?\d{1,5}\)?){1,2}(?:[ .-]\d{2,8}){1,4}|0[1-9]\d{0,3}(?P<gap>[ .-])\d{2,8}(?:(?P=gap)\d{2,8}){0,3})(?!\d)|(?P<ssn>\d{3}-\d{2}-\d{4})(?!\d))")
 _UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
-PERSON = re.compile(rf"([{_UPPER}](?<!\w\w)[^\W\d_]+) ([{_UPPER}](?:[^\W\d_]|['’-](?!s\b|S\b)(?=[^\W\d_]))+)(?!\w)")
+#: Between the parts of a name: a blank or a line break.
+GAP = r"(?:\x20|\x20?\r?\n\x20?)"
+FAMILY = rf"[{_UPPER}](?:[^\W\d_]|['’-](?!s\b|S\b)(?=[^\W\d_]))+"
+PERSON = re.compile(rf"([{_UPPER}](?<!\w\w)[^\W\d_]+){GAP}(?:[{_UPPER}]\.{GAP})?({FAMILY})(?!\w)")
+#: The surname behind a second given name.
+BEHIND = re.compile(rf"\x20({FAMILY})(?!\w)")
+#: Surname first, alone on a line or in a list.
+LISTED = re.compile(rf"(?:(?<=[\n;:(\t])|(?<=[;:]\x20)|\A)({FAMILY}),\x20([{_UPPER}][^\W\d_]+)(?=\x20?(?:[\n;)\t]|\Z))")
+#: Words that begin a line behind a given name, but no surname.
+NO_SURNAMES = frozenset("The This That These In On At And But He She It They We You His Her Der Die Das Und Er Sie Es Le La Les Il Elle Et El Los Las Y".split())
 #: A title or label that tells a name behind it, whatever the given name.
 TITLED = re.compile(rf"(?<!\w)(?:(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.?\x20|(?:Name|Patient|Author|Contact|Nom|Nombre|Autor|Auteur):\x20?)"
-                    rf"([{_UPPER}][^\W\d_]+ [{_UPPER}](?:[^\W\d_]|['’-](?!s\b|S\b)(?=[^\W\d_]))+)(?!\w)")
+                    rf"([{_UPPER}][^\W\d_]+ {FAMILY})(?!\w)")
 
 
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """``(start, end, kind, value)`` of the personal data in a text, in order and disjoint.
 
     ``value`` is the same for all ways to write one entity: digits for numbers, lower case for
-    addresses and names. Kinds are email, ip, card, phone, ssn, and name (a surname
-    behind a known given name, or behind any behind a title or label).
+    addresses and names. Kinds are email, ip, card, phone, ssn, and name: a surname behind a known given
+    name (with a second one or an initial between them, or in front with a comma), or behind any that follows a
+    title or label. A surname alone stands for the person named in full in the same text.
     """
     text, found = text or "", []
-    if "@" in text:
-        found += [(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
+    at, last = text.find("@"), 0
+    while at >= 0:
+        # From the sign outwards, so that a long run without blanks is read once.
+        before, behind = LOCAL.match(text[last:at][::-1]), DOMAIN.match(text, at + 1)
+        last = at + 1
+        if before and behind:
+            start, last = at - before.end(), behind.end()
+            found.append((start, last, "email", text[start:last].lower()))
+        at = text.find("@", last)
     for m in NUMBER.finditer(text):
         # Shorter runs of groups are dates and the like, longer ones are no phone numbers.
         if m.lastgroup == "phone" and not (8 if m[0][0] == "+" else 9) <= sum(map(str.isdigit, m[0])) <= 15:
             continue
+        if m.lastgroup == "card" and re.match(r"97[89]\d{10}\Z", m[0]):  # the number of a book
+            continue
         if m.lastgroup != "ip" or all(int(x) < 256 for x in m[0].split(".")):
             found.append((*m.span(), m.lastgroup, m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])))
+    name = lambda *parts: " ".join(" ".join(parts).lower().split())
     at = 0
     while m := PERSON.search(text, at):
-        known = m[1] in _NAMES
-        if known:
-            found.append((*m.span(), "name", m[0].lower()))
-        at = m.end() if known else m.end(1)
-    found += [(*m.span(1), "name", m[1].lower()) for m in TITLED.finditer(text)]
+        at = m.end(1)
+        if m[1] in _NAMES and not ("\n" in m[0] and m[2] in NO_SURNAMES):
+            more = BEHIND.match(text, m.end()) if m[2] in _NAMES else None
+            at = (more or m).end()
+            found.append((m.start(), at, "name", name(text[m.start():at])))
+    found += [(*m.span(1), "name", name(m[1])) for m in TITLED.finditer(text)]
+    found += [(*m.span(), "name", name(m[2], m[1])) for m in LISTED.finditer(text) if m[2] in _NAMES]
+    return _disjoint(found + _surnames(text, [f for f in _disjoint(found) if f[2] == "name"]))
+
+
+def _disjoint(found: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """The spans in order; of those that overlap, the first and longest."""
     out: list[tuple[int, int, str, str]] = []
     for span in sorted(found, key=lambda s: (s[0], -s[1])):
         if not out or span[0] >= out[-1][1]:
@@ -88,6 +116,25 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
     return out
 
 
+def _surnames(text: str, people: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """Surnames alone, of people whose full name is in the same text. Of namesakes, the one named last is meant."""
+    if not people:
+        return []
+    family = lambda start, end: text[start:end].split(",")[0] if "," in text[start:end] else text[start:end].split()[-1]
+    known = [(start, family(start, end), value) for start, end, _, value in people]
+    first: dict[str, str] = {}
+    for _, surname, value in known:
+        first.setdefault(surname, value)
+    pattern = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(first, key=len, reverse=True)))})(?![\w’-])")
+    out, meant, k = [], dict(first), 0
+    for m in pattern.finditer(text):
+        while k < len(known) and known[k][0] <= m.start():
+            meant[known[k][1]] = known[k][2]
+            k += 1
+        out.append((*m.span(), "name", meant[m[0]]))
+    return out
+
+
 def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
@@ -125,10 +172,14 @@ def surrogate(kind: str, value: str, attempt: int, key: bytes) -> str:
 
 
 def written_like(new: str, old: str, kind: str) -> str:
-    """``new`` in the layout of ``old``: its separators between digits, its upper case."""
+    """``new`` in the layout of ``old``: its separators between digits, its upper case, its order and parts of a name."""
     if kind in ("card", "phone", "ssn"):
         digits = iter(new)
         return "".join(next(digits) if c.isdigit() else c for c in old)
+    if kind == "name":
+        given, family = new.split(" ", 1)
+        gap = re.search(r"\s+", old)
+        new = f"{family}, {given}" if "," in old else given + gap[0] + family if gap else family
     return new.upper() if old.isupper() else new
 
 
