@@ -89,7 +89,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, *more: Column) -> DataFrame:
-    """The columns of :func:`quality_rules`, and ``more``."""
+    """The columns of :func:`quality_rules`, and ``mark`` if it is among ``more``."""
     table = F.split(F.lit(",".join(f"{x:.5g}" for x in log_ratios(docs, trusted))), ",").cast("array<double>")
     text = F.coalesce(col(docs, "text"), F.lit(""))
     plain = replaced(text, SPACES, "")
@@ -104,7 +104,7 @@ def _judged(docs: DataFrame, trusted: DataFrame, *more: Column) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = rows.select("doc_id", F.col("n_words").cast("long"), "word_chars", "n_symbols",
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                       "n_repeat_words", failed.alias("base_failed"), ratio.alias("ratio"), *(["row"] if more else []))
+                       "n_repeat_words", failed.alias("base_failed"), ratio.alias("ratio"), *(["mark"] if more else []))
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))
 
 
@@ -129,7 +129,9 @@ def quality_rules(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`quality_rules` keeps, each by its own verdict, also where ids are null or repeated."""
-    rows = _judged(docs, trusted, F.struct(*(col(docs, c) for c in docs.columns)).alias("row"))
-    # The random number keeps the filter where it is, instead of nesting all expressions into it.
-    return rows.withColumn("kept", F.col("kept") & (F.rand() >= 0)).where("kept").select("row.*")
+    """The rows of ``docs`` that :func:`quality_rules` keeps, each by the verdict on its own text, also where ids are null or repeated."""
+    text = col(docs, "text")
+    judged = checkpointed(_judged(docs, trusted, F.xxhash64(text).alias("mark")))
+    good = judged.where("kept").select(F.col("doc_id").alias("good_id"), "mark").distinct()
+    same = col(docs, "doc_id").eqNullSafe(good["good_id"]) & (F.xxhash64(text) == good["mark"])
+    return docs.join(good.hint("merge"), same, "left_semi")
