@@ -7,9 +7,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from clinlake.llm.common import col
+from clinlake.llm.common import checkpointed, col
 
 #: Matches of fewer words are chance.
 LEAST_MATCH = 5
@@ -17,6 +18,8 @@ LEAST_MATCH = 5
 LEAST_COVERAGE = 0.8
 #: Benchmark characters that are sent to the tasks at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 16_000_000
+#: Distinct texts with a match up to which their hashes, of 16 bytes each, are sent to all tasks.
+MOST_SENT = 1_000_000
 #: Base and modulus of the rolling hash.
 BASE, PRIME = 1_000_003, (1 << 61) - 1
 
@@ -135,53 +138,64 @@ def _blocks(benchmark: DataFrame) -> Iterable[list[tuple[object, str]]]:
     yield block
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_MATCH,
-                      coverage: float = LEAST_COVERAGE) -> DataFrame:
-    """Documents that hold a benchmark text, whole or with its passages in another order.
+def _marks(text: Column) -> tuple[Column, Column]:
+    """Two hashes that tell a text from all others."""
+    return F.xxhash64(text).alias("mark"), F.xxhash64(F.lit(1), text).alias("check")
 
-    Returns ``(doc_id, item_id, coverage, tiles)`` for each pair of a document and a benchmark
-    text (``item_id``, ``text``) of which at least ``coverage`` of the words lie in runs of
-    ``least`` words or more that the document shares; ``tiles`` lists these runs with their
-    start in both and their length, in words. Documents without a match have no row.
 
-    Documents are read where they lie, once per block of the benchmark, and never shuffled.
-    Null and empty texts and benchmark texts under ``least`` words match nothing. Repeated rows
-    on either side give repeated rows. Without documents or benchmark the result is empty.
-    """
-    spark = docs.sparkSession
+def _matches(docs: DataFrame, benchmark: DataFrame, least: int, coverage: float) -> DataFrame:
+    """The columns of :func:`benchmark_matches` and those of :func:`_marks`."""
+    spark, out = docs.sparkSession, None
     ids = (docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString())
-    schema = f"doc_id {ids[0]}, item_id {ids[1]}, coverage double, tiles array<struct<item_start:int,doc_start:int,words:int>>"
-    rows, out = docs.select(col(docs, "doc_id").alias("doc_id"), col(docs, "text").alias("text")), None
+    schema = (f"doc_id {ids[0]}, mark bigint, check bigint, item_id {ids[1]}, coverage double, "
+              "tiles array<struct<item_start:int,doc_start:int,words:int>>")
+    text = col(docs, "text")
+    rows = docs.select(col(docs, "doc_id").alias("doc_id"), *_marks(text), text.alias("text"))
+    item_type = pa.int64() if ids[1] == "bigint" else pa.int32() if ids[1] == "int" else pa.string()
+    run_type = pa.list_(pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("words", pa.int32())]))
     for block in _blocks(benchmark):
         sent = spark.sparkContext.broadcast(block)
 
         def work(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             seeds = _Seeds(sent.value, least)
             for batch in batches:
-                got = [(i, *found) for i, text in enumerate(batch.column(1)) for found in seeds.found(text.as_py(), coverage)]
+                got = [(i, *found) for i, text in enumerate(batch.column(3)) for found in seeds.found(text.as_py(), coverage)]
                 at, items, shares, runs = zip(*got) if got else ((), (), (), ())
-                table = [batch.column(0).take(pa.array(at, pa.int64())), pa.array(items, item_type), pa.array(shares, pa.float64()),
+                table = [*(batch.column(i).take(pa.array(at, pa.int64())) for i in range(3)), pa.array(items, item_type), pa.array(shares, pa.float64()),
                          pa.array([[dict(zip(("item_start", "doc_start", "words"), r)) for r in x] for x in runs], run_type)]
-                yield pa.RecordBatch.from_arrays(table, ["doc_id", "item_id", "coverage", "tiles"])
+                yield pa.RecordBatch.from_arrays(table, ["doc_id", "mark", "check", "item_id", "coverage", "tiles"])
 
-        item_type = pa.int64() if ids[1] == "bigint" else pa.int32() if ids[1] == "int" else pa.string()
-        run_type = pa.list_(pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("words", pa.int32())]))
-        part = rows.mapInArrow(work, schema)
+        # Written before the next block is sent, so tasks never hold more than one.
+        part = checkpointed(rows.mapInArrow(work, schema))
+        sent.destroy()
         out = part if out is None else out.union(part)
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_MATCH,
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_MATCH,
                       coverage: float = LEAST_COVERAGE) -> DataFrame:
-    """``docs`` without the rows that :func:`benchmark_matches` would find; nothing is shuffled."""
-    at = docs.columns.index("text")
-    for block in _blocks(benchmark):
-        sent = docs.sparkSession.sparkContext.broadcast(block)
+    """Documents that hold a benchmark text, whole or with its passages in another order.
+
+    Returns ``(doc_id, item_id, coverage, tiles)`` for each pair of a document and a benchmark
+    text (``item_id``, ``text``) of which at least ``coverage`` of the words lie in runs of
+    ``least`` words or more that the document shares; ``tiles`` lists these runs with their
+    start in both and their length, in words. Documents without a match have no row.
+
+    Documents are read where they lie, once per block of the benchmark, and never shuffled.
+    Null and empty texts and benchmark texts under ``least`` words match nothing. Repeated rows
+    on either side give repeated rows. Without documents or benchmark the result is empty.
+    """
+    return _matches(docs, benchmark, least, coverage).drop("mark", "check")
 
-        def work(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            seeds = _Seeds(sent.value, least)
-            for batch in batches:
-                yield batch.filter(pa.array([not any(seeds.found(t.as_py(), coverage)) for t in batch.column(at)], pa.bool_()))
 
-        docs = docs.mapInArrow(work, docs.schema)
-    return docs
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_MATCH,
+                      coverage: float = LEAST_COVERAGE) -> DataFrame:
+    """``docs`` without the rows that :func:`benchmark_matches` finds.
+
+    Texts found are known by their hashes. Documents are only shuffled if over :data:`MOST_SENT`
+    different texts hold a benchmark text.
+    """
+    found = checkpointed(_matches(docs, benchmark, least, coverage).select("mark", "check").distinct())
+    mark, check = _marks(col(docs, "text"))
+    found = F.broadcast(found) if found.count() <= MOST_SENT else found.hint("merge")
+    return docs.join(found, (mark == found["mark"]) & (check == found["check"]), "left_anti")

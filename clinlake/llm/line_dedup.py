@@ -56,7 +56,7 @@ def _windows(lines: DataFrame, least: int) -> DataFrame:
 def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """``(doc_id, mark, first, last)``: lines that repeat a run of ``least`` words or more.
 
-    A line is in the result if a run around it equals a run that starts earlier, in document
+    A line is in the result if a run around it equals a run that ended earlier, in document
     order by ``doc_id``, then line. Window minima are the fingerprints: those selected at one
     place only are dropped, the others' positions are joined, and each match is extended by
     further equal lines after it; lines before it belong to windows of their own. A run joins
@@ -73,9 +73,11 @@ def repeated_runs(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     runs = runs.select("doc_id", "mark", "at", F.element_at("run", -1)["at"].alias("last"),
                        F.xxhash64(hashes).alias("key"), F.xxhash64(F.lit(1), hashes).alias("check"))
     runs = checkpointed(runs)
-    place = F.struct("doc_id", "mark", "at")
-    firsts = checkpointed(runs.groupBy("key", "check").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    found = runs.join(firsts, ["key", "check"]).where(place > F.col("origin"))
+    first = F.min(F.struct("doc_id", "mark", "at", "last")).alias("origin")
+    firsts = checkpointed(runs.groupBy("key", "check").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1"))
+    # A repeat starts after its origin's end, so a line that is repeated over and over keeps its first run.
+    end = F.struct(*(F.col("origin")[c].alias(a) for c, a in (("doc_id", "doc_id"), ("mark", "mark"), ("last", "at"))))
+    found = runs.join(firsts, ["key", "check"]).where(F.struct("doc_id", "mark", "at") > end)
     found = found.groupBy("doc_id", "mark", "at").agg(F.max("last").alias("last"))
     # Overlapping and touching ranges become one.
     along = Window.partitionBy("doc_id", "mark").orderBy("at")

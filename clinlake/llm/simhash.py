@@ -18,8 +18,10 @@ from clinlake.llm.components import components
 SHINGLES_AT_ONCE = 1 << 16
 #: Node pairs of a trie that are followed at once.
 PAIRS_AT_ONCE = 1 << 19
-#: Fingerprints of one bucket that meet in one task; a larger bucket is cut into slices of half of it.
+#: Fingerprints of one bucket that meet in one task; a larger bucket is divided by further bits.
 BUCKET_ROWS = 2048
+#: Free bits from which on a bucket is not divided again: it can't hold more than 1,024 fingerprints.
+LEAST_BITS = 10
 
 
 def fingerprint(text: bytes | None, width: int = 3) -> int:
@@ -99,17 +101,35 @@ def _joined(roots: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _permuted(budget: int) -> list[tuple[list[tuple[int, int]], int]]:
-    """Orders of the code's blocks such that close codes agree on the leading blocks in one of them.
+def _permuted(budget: int, bits: int) -> list[tuple[list[tuple[int, int]], int]]:
+    """Orders of the blocks of ``bits`` bits such that close codes agree on the leading blocks in one of them.
 
     With ``budget + 2`` blocks, codes that differ in ``budget`` bits agree on two blocks at
     least. Each order is a list of (lowest bit, width) from the top, and the bits left below
     the two leading blocks.
     """
     n = budget + 2
-    edges = [64 * i // n for i in range(n + 1)]
+    edges = [bits * i // n for i in range(n + 1)]
     blocks = [(lo, hi - lo) for lo, hi in zip(edges, edges[1:])]
-    return [([*lead, *(b for b in blocks if b not in lead)], 64 - sum(w for _, w in lead)) for lead in combinations(blocks, 2)]
+    return [([*lead, *(b for b in blocks if b not in lead)], bits - sum(w for _, w in lead)) for lead in combinations(blocks, 2)]
+
+
+def _entered(rows: DataFrame, bits: int, budget: int) -> tuple[DataFrame, int]:
+    """Each of ``rows`` (``trie``, ``path``, ``code``) in one trie per order of the lowest ``bits`` bits of its path.
+
+    ``lead`` holds the bits that a subtree has in common, ``rest`` the number of those below; the
+    greatest ``rest`` is returned too.
+    """
+    tries, orders = [], _permuted(budget, bits)
+    for k, (order, rest) in enumerate(orders):
+        value, at = F.col("path").bitwiseAND(F.lit(-(1 << bits) if bits < 64 else 0)), bits
+        for low, width in order:
+            at -= width
+            part = F.shiftrightunsigned("path", low).bitwiseAND(F.lit((1 << width) - 1))
+            value = value.bitwiseOR(F.shiftleft(part, at))
+        trie = F.col("trie") * (len(orders) + 1) + k + 1
+        tries.append(F.struct(trie.alias("trie"), F.shiftrightunsigned(value, rest).alias("lead"), F.lit(rest).alias("rest"), value.alias("path")))
+    return rows.select("code", F.inline(F.array(*tries))), max(rest for _, rest in orders)
 
 
 def links(codes: DataFrame, budget: int = 3) -> DataFrame:
@@ -118,34 +138,26 @@ def links(codes: DataFrame, budget: int = 3) -> DataFrame:
     ``codes`` holds distinct signed longs. Each code enters one trie per pair of blocks,
     under the bits of these two; close codes share a subtree in one trie at least, so tasks
     walk subtrees on their own. Every task returns a spanning forest of what it finds
-    instead of all pairs. A subtree with over :data:`BUCKET_ROWS` codes is cut into slices,
-    and each pair of slices is walked on its own.
+    instead of all pairs. The codes of a subtree with over :data:`BUCKET_ROWS` of them enter
+    tries of their own, by the bits that are still free there, until every subtree is small.
     """
-    tries = []
-    for k, (order, rest) in enumerate(_permuted(budget)):
-        value, at = F.lit(0).cast("long"), 64
-        for low, width in order:
-            at -= width
-            part = F.shiftrightunsigned("code", low).bitwiseAND(F.lit((1 << width) - 1))
-            value = value.bitwiseOR(F.shiftleft(part, at))
-        lead = F.shiftrightunsigned(value, rest)
-        tries.append(F.struct(F.lit(rest).alias("rest"), (lead * 64 + k).alias("bucket"), value.alias("path")))
-    rows = codes.select("code", F.inline(F.array(*tries)))
-    sizes = checkpointed(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
-    rows = rows.join(sizes, "bucket")
-    slices = F.ceil(F.col("n") * 2 / BUCKET_ROWS).cast("int")
-    own, other = F.pmod(F.xxhash64("code"), F.col("slices")).cast("int"), F.col("other")
-    large = (rows.where(F.col("n") > BUCKET_ROWS).withColumn("slices", slices).withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).where("other <> own")
-             .withColumn("cell", F.least("own", other) * F.col("slices") + F.greatest("own", other)))
-    rows = rows.where(F.col("n") <= BUCKET_ROWS).withColumn("cell", F.lit(0)).select("bucket", "cell", "rest", "path", "code")
-    rows = rows.union(large.select(rows.columns)).repartition("bucket", "cell").sortWithinPartitions("bucket", "cell", "path")
+    rows, bits, done = codes.select(F.lit(0).cast("long").alias("trie"), F.col("code").alias("path"), "code"), 64, None
+    while rows is not None:
+        rows, bits = _entered(rows, bits, budget)
+        sizes = checkpointed(rows.groupBy("trie", "lead").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+        most = BUCKET_ROWS if bits > LEAST_BITS else 1 << LEAST_BITS
+        rows = rows.join(sizes, ["trie", "lead"])
+        small = rows.where(F.col("n") <= most).select("trie", "lead", "rest", "path", "code")
+        done = small if done is None else done.union(small)
+        large = sizes.where(F.col("n") > most)
+        rows = None if large.isEmpty() else checkpointed(rows.where(F.col("n") > most).select("trie", "path", "code"))
+    rows = done.repartition("trie", "lead").sortWithinPartitions("trie", "lead", "path")
 
     def walk(table: pa.Table) -> pa.RecordBatch:
-        bucket, cell, rest, path, code = (table.column(i).to_numpy() for i in range(5))
+        trie, lead, rest, path, code = (table.column(i).to_numpy() for i in range(5))
         path = path.view(np.uint64)
-        # Paths are sorted as signed longs: within a bucket the leading bits agree, so the order is the same.
-        starts = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (cell[1:] != cell[:-1])]))
+        # Paths are sorted as signed longs: within a subtree the leading bits agree, so the order is the same.
+        starts = np.flatnonzero(np.concatenate([[True], (trie[1:] != trie[:-1]) | (lead[1:] != lead[:-1])]))
         roots = np.arange(len(code))
         for x, y in trie_pairs(path, np.append(starts, len(code)), int(rest.max()), budget):
             roots = _joined(roots, x, y)
@@ -157,10 +169,10 @@ def links(codes: DataFrame, budget: int = 3) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            bucket, cell = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            cut = int(np.flatnonzero((bucket != bucket[-1]) | (cell != cell[-1]))[-1:].sum() + 1)
-            if (bucket[0], cell[0]) == (bucket[-1], cell[-1]):
-                if held and (held[-1].column(0)[-1].as_py(), held[-1].column(1)[-1].as_py()) != (bucket[0], cell[0]):
+            trie, lead = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            cut = int(np.flatnonzero((trie != trie[-1]) | (lead != lead[-1]))[-1:].sum() + 1)
+            if (trie[0], lead[0]) == (trie[-1], lead[-1]):
+                if held and (held[-1].column(0)[-1].as_py(), held[-1].column(1)[-1].as_py()) != (trie[0], lead[0]):
                     yield walk(pa.Table.from_batches(held))
                     held = []
                 held.append(batch)
