@@ -1,7 +1,9 @@
 """Pairs of master patients that may be one person: equal birth date and nearly equal or exchanged names.
 
 Names at most two edits apart have a text in common after deleting at most two characters from each. So names meet
-in an equi-join on (birth date, such a text), and people born on one day are never all compared.
+in an equi-join on (birth date, such a text), and people born on one day are never all compared. A name has a hundred
+such texts and more, which no size estimate of the crosswalk shows, so the joins are hinted to sort and merge: both
+sides stay spread over the executors, and neither is gathered for a broadcast.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def match_candidates(xwalk: DataFrame) -> DataFrame:
     names = [F.upper(F.trim(c)) for c in ("first_name", "last_name")]
     people = xwalk.select("mpi_id", "dob", names[0].alias("first"), names[1].alias("last"), F.concat_ws(" ", *names).alias("name"))
     people = people.where(F.col("dob").isNotNull() & blank_to_null(F.col("first")).isNotNull() & blank_to_null(F.col("last")).isNotNull())
-    a, b = (people.select("dob", *(F.col(c).alias(f"{c}_{side}") for c in ("mpi_id", "first", "last", "name"))) for side in "ab")
+    a, b = (people.select("dob", *(F.col(c).alias(f"{c}_{side}") for c in ("mpi_id", "first", "last", "name"))).hint("merge") for side in "ab")
     swapped = (F.col("first_a") == F.col("last_b")) & (F.col("last_a") == F.col("first_b"))
 
     exact = a.join(b, ["dob"]).where((F.col("name_a") == F.col("name_b")) & (F.col("mpi_id_a") < F.col("mpi_id_b")))
@@ -48,7 +50,7 @@ def match_candidates(xwalk: DataFrame) -> DataFrame:
 
     # Each name is compared once, however many people have it.
     spelled = people.select("dob", "name").distinct().withColumn("variant", F.explode(deletion_variants(F.col("name"))))
-    one, two = (spelled.withColumnRenamed("name", f"name_{side}") for side in "ab")
+    one, two = (spelled.withColumnRenamed("name", f"name_{side}").hint("merge") for side in "ab")
     near = one.join(two, ["dob", "variant"]).where("name_a < name_b").select("dob", "name_a", "name_b").distinct()
     edits = F.levenshtein("name_a", "name_b", EDITS)
     near = near.withColumn("edits", edits).where("edits > 0")

@@ -45,6 +45,14 @@ def test_match_candidates_equal_all_pairs(spark):
         assert r.match_method == method and abs(float(r.confidence_score) - score) < 0.006
 
 
+def test_match_candidates_gather_no_names_for_broadcasts(spark):
+    people = spark.createDataFrame([("m1", "Ann", "Lee", dt.date(1980, 1, 1)), ("m2", "Anna", "Lee", dt.date(1980, 1, 1))],
+                                   "mpi_id string, first_name string, last_name string, dob date")
+    got = matching.match_candidates(people)
+    assert [r.match_method for r in got.collect()] == ["SIMILAR"]
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 ENCOUNTERS = ("mpi_id string, encounter_id string, source_system string, encounter_class string, admit_ts timestamp, discharge_ts timestamp, "
               "facility_id string")
 
