@@ -29,9 +29,14 @@ def test_kpi_families_refreshed_together_split_the_extracts_once(spark, landing,
 
 
 def test_shared_extracts_equal_those_parsed_alone_and_lie_in_several_files(landing):
-    shared = bundle.SharedBronze(landing)
+    shared = bundle.BuiltBronze(landing, {})
     for kind in ("encounters", "patients", "payers"):
         alone = bronze_csv.parse_csv_table(landing.csv_lines, kind)
         assert shared.csv(kind).columns == alone.columns
         assert sorted(map(str, shared.csv(kind).collect())) == sorted(map(str, alone.collect()))
     assert len(shared.csv("encounters").inputFiles()) > 1
+
+
+def test_built_segments_are_read_back(spark, landing):
+    built = spark.createDataFrame([("m1",)], "message_id string")
+    assert bundle.BuiltBronze(landing, {"hl7_pv1": built}).hl7_segment("hl7_pv1") is built
